@@ -135,10 +135,10 @@ def parse_event_time(col: Column | str) -> Column:
     return F.when(c.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(iso, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X")))
 
 
-def newest_order(ts_col: str = "event_ts") -> Column:
+def newest_order(ts_col: Column | str = "event_ts") -> Column:
     """Order key where larger is newer: parsed event_time (unparseable oldest), log_ts,
     log_offset, then log_partition as a last, deterministic tie-break."""
-    ts = F.col(ts_col)
+    ts = F.col(ts_col) if isinstance(ts_col, str) else ts_col
     return F.struct(
         ts.isNotNull().alias("has_ts"),
         F.coalesce(ts, F.lit(0).cast("timestamp")).alias("ts"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from codeloom.functions import events as E
 from codeloom.functions import hashing as H
+from codeloom.operators.ordering import top_k_per_group
 
 LOG_COLUMNS = ["topic", "msg_key", "value", "log_partition", "log_offset", "log_ts"]
 
@@ -356,22 +357,12 @@ def approx_top_callees(log: DataFrame, k: int = 20, counters: int = 4000) -> Dat
     return keep.orderBy(*order).limit(k).select("callee", F.col("n").cast("bigint").alias("est_calls"))
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, salt_buckets: int = 64) -> DataFrame:
-    """Top k rows per group in two stages: first within (group, salt) so a hot group is spread
-    over many tasks, then over the few surviving candidates per group."""
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)))
-    w1 = Window.partitionBy(group, "_salt").orderBy(*order)
-    stage1 = salted.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= k).drop("_r", "_salt")
-    w2 = Window.partitionBy(group).orderBy(*order)
-    return stage1.withColumn("rank", F.row_number().over(w2).cast("int")).filter(F.col("rank") <= k)
-
-
 def largest_files(log: DataFrame, k: int = 10) -> DataFrame:
     """The k files with the most syntax nodes per repository, from the latest metadata."""
     latest = latest_metadata_by_key(log).filter(F.col("ast_node_count").isNotNull()).select(
         "repo", "file_path", "ast_node_count", "line_count"
     )
-    ranked = top_k_per_group(latest, "repo", [F.desc("ast_node_count"), F.asc("file_path")], k)
+    ranked = top_k_per_group(latest, ["repo"], [F.desc("ast_node_count"), F.asc("file_path")], k)
     return ranked.select("repo", "rank", "file_path", "ast_node_count", "line_count")
 
 

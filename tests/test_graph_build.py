@@ -182,3 +182,21 @@ def test_read_sources_keeps_odd_characters(spark, sf_dir):
     rows = read_sources(read_table(spark, sf_dir, "source_files"), read_table(spark, sf_dir, "code_repos")).collect()
     assert all(("\r" not in r.text) for r in rows if r.text is not None)
     assert all((r.status == "missing") == (r.text is None) for r in rows)
+
+
+def test_replay_of_identical_and_edited_text(spark):
+    from codeloom.operators.replay import replay_snapshot_diff
+
+    edited = TEMPLATE + "f_7('v2')\n"
+    pairs = spark.createDataFrame(
+        [(1, "r", "pkg2/m7.py", None, TEMPLATE, TEMPLATE), (2, "r", "pkg2/m7.py", None, TEMPLATE, edited),
+         (3, "r", "new.py", None, None, TEMPLATE), (4, "r", "bad.py", None, "def f(:\n", TEMPLATE)],
+        "pair_id bigint, repo string, file_path string, before_path string, before_text string, after_text string",
+    )
+    repos = spark.createDataFrame([], "repo_name string, root_path string")
+    got = {r.pair_id: r for r in replay_snapshot_diff(pairs, repos).collect()}
+    assert (got[1].added_events, got[1].removed_events, got[1].stable_event_ids) == (0, 0, 47)
+    assert (got[2].before_events, got[2].after_events) == (47, 55)
+    assert (got[2].added_events, got[2].removed_events, got[2].stable_event_ids) == (12, 4, 43)
+    assert got[3].added_events == 47 and got[3].notes == ["before: no previous version"]
+    assert got[4].notes == ["before failed to parse: SyntaxError"]

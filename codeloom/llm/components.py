@@ -1,4 +1,4 @@
-"""Connected groups of linked ids: union-find within tasks, smallest labels between them."""
+"""Connected groups of linked ids: union-find within tasks, then between their roots."""
 
 from __future__ import annotations
 
@@ -29,9 +29,9 @@ def roots(pairs: Iterator[tuple[int, int]]) -> dict[int, int]:
 def components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in links (a, b): the smallest id that links lead to.
 
-    Each task first replaces its links by one from every id to the smallest it knows for it.
-    Then every id takes the smallest label around it, and that label's own label, until
-    nothing changes.
+    Each task replaces its links by one from every id to the smallest it knows for it. Ids that
+    got several such roots link these with each other, and the same is done to the roots. Every
+    level leaves fewer ids, since the largest of those linked is never a root.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,18 +40,10 @@ def components(links: DataFrame) -> DataFrame:
 
     links = links.select(F.col("a").cast("bigint"), F.col("b").cast("bigint"))
     stars = stored(links.mapInArrow(contract, "a bigint, b bigint").distinct(), "links")
-    both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b"))).filter("a != b")
-    labels = stored(stars.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")), "labels")
-    while True:
-        around = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("_near"))
-        stepped = labels.join(around, "id", "left").select("id", "component", F.least("component", "_near").alias("_new"))
-        upper = labels.select(F.col("id").alias("_new"), F.col("component").alias("_top"))
-        labels = stored(
-            stepped.join(upper, "_new", "left").select(
-                "id", F.least("_new", "_top").alias("component"), (F.least("_new", "_top") != F.col("component")).alias("moved")
-            ),
-            "labels",
-        )
-        if labels.filter("moved").isEmpty():
-            return labels.select("id", "component")
-        labels = labels.select("id", "component")
+    rooted = stars.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root"), F.collect_set("b").alias("_roots"))
+    between = stored(rooted.select(F.col("root").alias("a"), F.explode("_roots").alias("b")).filter("a != b").distinct(), "root-links")
+    labels = rooted.select("id", "root")
+    if between.isEmpty():
+        return labels.withColumnRenamed("root", "component")
+    upper = components(between).select(F.col("id").alias("root"), "component")
+    return labels.join(upper, "root", "left").select("id", F.coalesce("component", "root").alias("component"))

@@ -343,8 +343,8 @@ def approx_top_callees(log: DataFrame, k: int = 20, counters: int = 4000) -> Dat
     Estimates are under-counts by at most M/(counters+1); callees estimated above
     M/20 - M/(counters+1) are reported, up to k of them by estimate.
     """
-    calls = well_formed_records(log, [E.TOPIC_EDGES]).filter(
-        (E.json_str("$.edge_type") == "CALLS") & E.json_str("$.properties.callee").isNotNull()
+    calls = parse_records(log).filter(
+        (F.col("topic") == E.TOPIC_EDGES) & E.is_json_object() & (E.json_str("$.edge_type") == "CALLS") & E.json_str("$.properties.callee").isNotNull()
     ).select(E.json_str("$.properties.callee").alias("callee"))
     sketches = calls.mapInPandas(_misra_gries(counters), "callee string, n long, is_total boolean")
     merged = sketches.filter(~F.col("is_total")).groupBy("callee").agg(F.sum("n").alias("n"))

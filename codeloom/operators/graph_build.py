@@ -16,14 +16,20 @@ across the chain wins. Window partitions are bounded by one file, whatever the k
 
 from __future__ import annotations
 
+import math
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codeloom.functions import hashing as H
 from codeloom.functions import paths as P
-from codeloom.operators.syntax_walk import FACT_SCHEMA_DDL, flatten_batches
+from codeloom.operators.syntax_walk import FACT_SCHEMA_DDL, fact_batches
 from codeloom.session import cut_lineage
 
+#: Source text for one parsing task.
+TASK_BYTES = 2_000_000
+
 EDGE_COLUMNS = ["file_id", "source_id", "target_id", "edge_type", "properties", "props_json"]
 
 
@@ -43,20 +49,28 @@ def read_sources(sources: DataFrame, repos: DataFrame) -> DataFrame:
     )
 
 
-def syntax_facts(read: DataFrame, spread_partitions: int | None = None) -> DataFrame:
-    """Ordered syntax facts of every file (one task parses whole files; files are spread by id)."""
+def syntax_facts(read: DataFrame, want: str = "graph") -> DataFrame:
+    """Ordered syntax facts of every file, of the kinds in `want` (see `syntax_walk.file_facts`).
+
+    Parsing costs far more than its input's size suggests, so files are dealt out over a fixed
+    number of tasks by the amount of text, which adaptive execution doesn't merge again.
+    """
     inp = read.select("file_id", "repo", "file_path", H.module_name("file_path").alias("module_name"), "text")
-    inp = inp.repartition(spread_partitions, "file_id") if spread_partitions else inp.repartition("file_id")
-    return inp.mapInArrow(flatten_batches, FACT_SCHEMA_DDL)
+    size = read.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(read.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
+    return inp.repartition(tasks, "file_id").mapInArrow(fact_batches(want), FACT_SCHEMA_DDL)
 
 
 class CodeGraph:
-    """The graph of one set of source files, derived lazily from one persisted set of facts."""
+    """The graph of one set of source files, derived lazily from one stored set of facts."""
 
-    def __init__(self, read: DataFrame, materialize: bool = True):
+    def __init__(self, read: DataFrame):
+        self.read = read
         self.files = read.select("file_id", "repo", "commit_sha", "file_path", "text")
-        facts = syntax_facts(read)
-        self.facts = cut_lineage(facts) if materialize else facts
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return cut_lineage(syntax_facts(self.read))
 
     # ------------------------------------------------------------ facts by type
     def _f(self, fact: str) -> DataFrame:
@@ -101,7 +115,9 @@ class CodeGraph:
             "file_id", "seq", "element_id", "kind", "qualname", "label", span.alias("span"), props.alias("properties")
         )
 
+    @cached_property
     def _calls(self) -> DataFrame:
+        """Each call with what its callee resolves to; stored, since nodes, edges and metrics need it."""
         calls = self._f("call").select("file_id", "seq", "scope_path", "callee", "qualname", "element_id",
                                        "placeholder_id", "placeholder_fingerprint")
         full = calls.select("file_id", "seq", "scope_path", F.col("callee").alias("key"), F.lit(0).alias("lookup_kind"))
@@ -113,14 +129,14 @@ class CodeGraph:
             F.max(F.when(F.col("lookup_kind") == 0, F.col("target_id"))).alias("t_full"),
             F.max(F.when(F.col("lookup_kind") == 1, F.col("target_id"))).alias("t_last"),
         )
-        return calls.join(by_kind, ["file_id", "seq"], "left").select(
+        return cut_lineage(calls.join(by_kind, ["file_id", "seq"], "left").select(
             "file_id", "seq", "callee", "qualname", F.col("element_id").alias("call_id"), "placeholder_id",
             "placeholder_fingerprint", F.coalesce("t_full", "t_last").alias("resolved_id"),
-        )
+        ))
 
     def external_symbols(self) -> DataFrame:
         """A placeholder Constant node for each call that resolves to no visible binding."""
-        unresolved = self._calls().filter(F.col("resolved_id").isNull())
+        unresolved = self._calls.filter(F.col("resolved_id").isNull())
         props = F.create_map(
             F.lit("node_type"), F.lit("Constant"), F.lit("line_text"), F.lit(""),
             F.lit("fingerprint"), F.col("placeholder_fingerprint"), F.lit("role"), F.lit("external_symbol"),
@@ -169,7 +185,7 @@ class CodeGraph:
         return self._edge(df, F.lit("DFG"), props, H.canonical_properties_json(props))
 
     def call_edges(self) -> DataFrame:
-        calls = self._calls().select(
+        calls = self._calls.select(
             "file_id", "seq", F.col("call_id").alias("source_id"),
             F.coalesce("resolved_id", "placeholder_id").alias("target_id"), "callee",
         )
@@ -189,7 +205,8 @@ class CodeGraph:
 
     # ------------------------------------------------------------ per-file results
     def parse_errors(self) -> DataFrame:
-        errs = self._f("error").select("file_id", "error_type", "message", F.col("lineno"), F.col("col_offset").alias("offset"))
+        facts = self.facts if "facts" in self.__dict__ else syntax_facts(self.read, "errors")
+        errs = facts.filter("fact = 'error'").select("file_id", "error_type", "message", F.col("lineno"), F.col("col_offset").alias("offset"))
         return self.files.select("file_id", "repo", "commit_sha", "file_path").join(errs, "file_id")
 
     def graph_metrics(self) -> DataFrame:
@@ -213,15 +230,16 @@ class CodeGraph:
         """Per parsed file: class definitions, function definitions (async, nested and methods
         included) and import statements."""
         k = F.col("kind")
-        return self._f("node").groupBy("file_id").agg(
+        return syntax_facts(self.read, "declarations").filter("fact IN ('file', 'declaration')").groupBy("file_id").agg(
             F.count_if(k == "ClassDef").alias("class_count"),
             F.count_if(k.isin("FunctionDef", "AsyncFunctionDef")).alias("function_count"),
             F.count_if(k.isin("Import", "ImportFrom")).alias("import_count"),
         )
 
     def call_sites(self) -> DataFrame:
-        """Every visited call with its dotted callee name and start position."""
-        return self._f("call").select("file_id", "lineno", "col_offset", "callee")
+        """Every call outside callee expressions and parameter annotations, with its dotted callee
+        name and start position."""
+        return syntax_facts(self.read, "calls").filter("fact = 'site'").select("file_id", "lineno", "col_offset", "callee")
 
     def file_metadata(self) -> DataFrame:
         """Metadata of each parsed file: text size, lines, content hash, graph and declaration counts."""

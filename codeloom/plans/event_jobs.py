@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from codeloom.operators import event_log as L
-from codeloom.session import read_table
+from codeloom.session import new_work_dir, read_table
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -13,7 +13,10 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.quarantine_events(_log(spark, tables_dir))
+    """Rejected log records, written to a quarantine table and read back from there."""
+    rejected, path = L.quarantine_events(_log(spark, tables_dir)), new_work_dir(spark, "quarantine")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def decode_node_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,12 +38,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, state and written intermediate tables.
 
-    Uses `spark.checkpoint.dir` from the session (the cluster's shared storage). Only when
-    it is unset, as in local tests, a fresh local folder is created and registered.
+    Uses `spark.checkpoint.dir` from the session (the cluster's shared storage). Where it is
+    unset, a session in local mode gets a fresh local folder; on a cluster that is an error,
+    since executors wouldn't find each other's files there.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         base = tempfile.mkdtemp(prefix="codeloom-")
         spark.conf.set("spark.checkpoint.dir", base)

@@ -40,10 +40,9 @@ class GraphStoreSink:
         self.quarantine_path = f"{root}/quarantine"
 
     def seed(self, node_state: DataFrame, edge_state: DataFrame) -> None:
-        if self.nodes.current_version() is None:
-            self.nodes.commit(node_state.select("element_id", *S.NODE_FIELDS, F.lit(None).cast(ORDER_T).alias("_order")), -1)
-            self.edges.commit(edge_state.select("edge_id", *S.EDGE_FIELDS, F.lit(None).cast(ORDER_T).alias("_order")), -1)
-            self.pending.commit(self.pending.read(), -1)
+        """Start each store from the given rows, unless that store was started before."""
+        self.nodes.commit(node_state.select("element_id", *S.NODE_FIELDS, F.lit(None).cast(ORDER_T).alias("_order")), -1)
+        self.edges.commit(edge_state.select("edge_id", *S.EDGE_FIELDS, F.lit(None).cast(ORDER_T).alias("_order")), -1)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.pending.has_batch(batch_id):

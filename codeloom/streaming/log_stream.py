@@ -43,10 +43,9 @@ class DedupeSink:
         fresh.unpersist()
 
     def result(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(DEDUPED_DDL + ", batch_id bigint").parquet(self.out_path).drop("batch_id")
-        except Exception:
+        if self.seen.current_version() is None:  # no batch has arrived yet
             return self.spark.createDataFrame([], DEDUPED_DDL)
+        return self.spark.read.schema(DEDUPED_DDL + ", batch_id bigint").parquet(self.out_path).drop("batch_id")
 
 
 def hourly_counts(log_stream: DataFrame, lateness: str = "30 days") -> DataFrame:

@@ -81,38 +81,45 @@ def _python_reading(tables_dir):
     return out
 
 
-def _visited_calls(tree):
-    """Calls the graph visits: all calls except inside a callee expression or a parameter annotation."""
-    skip = set()
+def _call_places(tree):
+    """Starts of all calls except inside a callee expression or a parameter annotation."""
+    hidden = set()
     for node in ast.walk(tree):
-        if isinstance(node, ast.Call):
-            skip.update(id(n) for n in ast.walk(node.func))
-        if isinstance(node, (ast.FunctionDef, ast.AsyncFunctionDef)):
-            a = node.args
-            for p in [*a.posonlyargs, *a.args, *a.kwonlyargs, *([a.vararg] if a.vararg else []), *([a.kwarg] if a.kwarg else [])]:
-                if p.annotation is not None:
-                    skip.update(id(n) for n in ast.walk(p.annotation))
-            for tp in getattr(node, "type_params", []):
-                skip.update(id(n) for n in ast.walk(tp))
-        if isinstance(node, ast.ClassDef):
-            for tp in getattr(node, "type_params", []):
-                skip.update(id(n) for n in ast.walk(tp))
-    return [n for n in ast.walk(tree) if isinstance(n, ast.Call) and id(n) not in skip]
-
-
-def _name(node):
-    if isinstance(node, ast.Name):
-        return node.id
-    if isinstance(node, ast.Attribute):
-        v = _name(node.value)
-        return f"{v}.{node.attr}" if v else node.attr
-    if isinstance(node, ast.Call):
-        return _name(node.func)
-    return None
+        for part in (getattr(node, "func", None), node.annotation if isinstance(node, ast.arg) else None):
+            if part is not None:
+                hidden.update(id(n) for n in ast.walk(part))
+    return [(n.lineno, n.col_offset) for n in ast.walk(tree) if isinstance(n, ast.Call) and id(n) not in hidden]
+
+
+def test_call_names(spark):
+    text = "a.b().c()\nx[0].f()\nx[0]()\na[f()] += 1\ndef g[T: h()](p: k() = m()): pass\nprint(len(s))\n"
+    got = sorted((r.lineno, r.col_offset, r.callee) for r in _graph(spark, [(1, "r", "c", "m.py", text)]).call_sites().collect())
+    assert got == [(1, 0, "a.b.c"), (2, 0, "f"), (3, 0, "external.call"), (4, 2, "f"), (5, 9, "h"), (5, 23, "m"), (6, 0, "print"), (6, 6, "len")]
+
+
+def test_deep_nesting_neither_fails_nor_takes_long(spark):
+    rows = [(k, "r", "c", f"m{k}.py", "a = " + " + ".join(f"x{i}" for i in range(n))) for k, n in ((1, 3000), (2, 60_000))]
+    graph = _graph(spark, [*rows, (3, "r", "c", "ok.py", TEMPLATE)])
+    assert {r.file_id: r.error_type for r in graph.parse_errors().collect()} == {2: "RecursionError"}
+    assert {r.file_id: r.n for r in graph.node_events().groupBy("file_id").agg(F.count("*").alias("n")).collect()} == {1: 6003, 3: 20}  # module, assignment, 3,001 names, 2,999 sums and their shared operator
+
+
+def test_structural_text_equals_pythons_own():
+    from codeloom.operators.syntax_walk import structure, upwards
+
+    tree, seen = ast.parse("async def f(a, *b: int, c=None, **d) -> 'x':\n    return [*a, -1.5, b'z', ...]\nmatch f:\n    case {'k': [_, *r], **s}: pass\n"), []
+
+    def check(node, parts):
+        text = structure(node, parts)
+        seen.append(text == ast.dump(node, show_empty=True))
+        return text
+
+    upwards(tree, check)
+    assert len(seen) > 30 and all(seen)
 
 
 def test_declarations_errors_and_call_sites_match_python_ast(spark, sf_dir):
-    expected_decl, expected_err, expected_calls = {}, {}, set()
+    expected_decl, expected_err, expected_calls = {}, {}, []
     for fid, path, text in _python_reading(sf_dir):
         if text is None:
             expected_err[fid] = "FileNotFoundError"
@@ -125,14 +132,13 @@ def test_declarations_errors_and_call_sites_match_python_ast(spark, sf_dir):
         kinds = [type(n).__name__ for n in ast.walk(tree)]
         expected_decl[fid] = (kinds.count("ClassDef"), kinds.count("FunctionDef") + kinds.count("AsyncFunctionDef"),
                               kinds.count("Import") + kinds.count("ImportFrom"))
-        for c in _visited_calls(tree):
-            expected_calls.add((fid, c.lineno, c.col_offset, _name(c.func) or "external.call"))
+        expected_calls += [(fid, *place) for place in _call_places(tree)]
     decl = {r.file_id: (r.class_count, r.function_count, r.import_count) for r in J.declaration_counts(spark, sf_dir).collect()}
     errs = {r.file_id: r.error_type for r in J.parse_errors(spark, sf_dir).collect()}
-    calls = {(r.file_id, r.lineno, r.col_offset, r.callee) for r in J.call_sites(spark, sf_dir).collect()}
+    calls = [(r.file_id, r.lineno, r.col_offset) for r in J.call_sites(spark, sf_dir).collect()]
     assert decl == expected_decl
     assert errs == expected_err
-    assert calls == expected_calls
+    assert sorted(calls) == sorted(expected_calls)
 
 
 def test_text_metrics_match_python(spark, sf_dir):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codeloom.llm.encoding import id_encoder
-from codeloom.llm.tables import new_work_dir, read_table
+from codeloom.llm.tables import new_work_dir, read_table, stored
 
 END_OF_TEXT = 2
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true", "compression": "zstd"}
@@ -61,7 +61,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     totals = files.groupBy("part").agg(F.sum("n_tokens").alias("_n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return files.join(offsets, "part").select("doc_id", (F.col("_before") + F.col("part_start")).alias("start"), "n_tokens", "token_ids")
+    # Stored, so that its small size is known and the ids needn't be shuffled for the join.
+    return files.join(stored(offsets, "file-offsets"), "part").select("doc_id", (F.col("_before") + F.col("part_start")).alias("start"), "n_tokens", "token_ids")
 
 
 def with_checksums(tokens: DataFrame) -> DataFrame:

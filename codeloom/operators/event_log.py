@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from codeloom.functions import events as E
 from codeloom.functions import hashing as H
+from codeloom.operators.graph_queries import reachable_from
 from codeloom.operators.ordering import top_k_per_group
+from codeloom.session import cut_lineage
 
 LOG_COLUMNS = ["topic", "msg_key", "value", "log_partition", "log_offset", "log_ts"]
 
@@ -271,6 +273,66 @@ def commit_id_diff(log: DataFrame) -> DataFrame:
     )
 
 
+def file_versions(core: DataFrame) -> DataFrame:
+    """The versions of each (repo, file_path) in `event_core` rows, numbered from the latest (age 0),
+    with whether they have a metadata record. Their order is that of `commit_id_diff`."""
+    versions = core.groupBy("repo", "file_path", "commit_sha").agg(
+        F.min("event_ts").alias("version_ts"), F.max(F.col("topic") == E.TOPIC_METADATA).alias("has_metadata")
+    )
+    newest_first = Window.partitionBy("repo", "file_path").orderBy(_version_order("version_ts", "commit_sha").desc())
+    return versions.select("repo", "file_path", "commit_sha", "has_metadata", (F.row_number().over(newest_first) - 1).alias("age"))
+
+
+def _of_versions(core: DataFrame, versions: DataFrame) -> DataFrame:
+    """The records of the given versions, with the versions' columns."""
+    same = versions.withColumnRenamed("commit_sha", "_commit")
+    return core.join(same, ["repo", "file_path"]).filter(F.col("commit_sha").eqNullSafe(F.col("_commit"))).drop("_commit")
+
+
+def files_to_republish(log: DataFrame, nodes: DataFrame, edges: DataFrame, docs: DataFrame) -> DataFrame:
+    """Files whose latest published version is not completely stored: how many of its nodes and
+    edges are missing, and whether its metadata document is there. Files that failed to parse
+    have no such document and are left out."""
+    core = event_core(log)
+    latest = file_versions(core).filter("age = 0 AND has_metadata").select("repo", "file_path", "commit_sha")
+    key = ["repo", "file_path"]
+    ids = _of_versions(core.select(*key, "commit_sha", "element_id", "edge_id", "topic"), latest)
+    missing = latest
+    for topic, column, store, name in ((E.TOPIC_NODES, "element_id", nodes, "missing_nodes"), (E.TOPIC_EDGES, "edge_id", edges, "missing_edges")):
+        lost = ids.filter(F.col("topic") == topic).select(*key, column).distinct().join(store.select(column), column, "left_anti")
+        missing = missing.join(lost.groupBy(key).agg(F.count(F.lit(1)).alias(name)), key, "left").fillna(0, [name])
+    stored = docs.select(*key, "commit_sha").distinct().withColumn("_stored", F.lit(True))
+    checked = missing.join(stored, [*key, "commit_sha"], "left").withColumn("has_metadata", F.col("_stored").isNotNull()).drop("_stored")
+    return checked.filter("missing_nodes > 0 OR missing_edges > 0 OR NOT has_metadata")
+
+
+def change_impact(log: DataFrame) -> DataFrame:
+    """Functions of each file's latest version that differ from the version before (hops 0) or reach
+    such a function through calls within the file, with the fewest calls needed."""
+    core, key = event_core(log), ["repo", "file_path"]
+    versions = file_versions(core).filter("age < 2")
+    changed_files = versions.filter("age = 1").select(*key)
+    recent = _of_versions(core, versions.select(*key, "commit_sha", "age").join(changed_files, key)).select(
+        *key, "age", "topic", "element_id", "source_id", "target_id", "edge_type",
+        E.json_str("$.qualname").alias("scope"),
+        F.when(F.col("kind").isin("FunctionDef", "AsyncFunctionDef"), F.concat(E.json_str("$.qualname"), F.lit("."), E.json_str("$.label"))).alias("name"),
+    )
+    recent = cut_lineage(recent.filter(F.col("topic").isin(E.TOPIC_NODES, E.TOPIC_EDGES)))
+    nodes = recent.filter(F.col("topic") == E.TOPIC_NODES)
+    per_id = nodes.filter("name IS NOT NULL").groupBy(*key, "name", "element_id").agg(F.max(F.col("age") == 0).alias("new"), F.max(F.col("age") == 1).alias("old"))
+    functions = per_id.groupBy(*key, "name").agg(F.max("new").alias("new"), F.max(F.col("new") != F.col("old")).alias("changed")).filter("new")
+    functions = cut_lineage(functions.select(F.struct(*key, "name").alias("id"), "changed"))
+    now = nodes.filter("age = 0")
+    callers = now.filter("scope IS NOT NULL").select(*key, F.col("element_id").alias("source_id"), F.col("scope").alias("caller")).distinct()
+    callees = now.filter("name IS NOT NULL").select(*key, F.col("element_id").alias("target_id"), F.col("name").alias("callee")).distinct()
+    calls = recent.filter((F.col("topic") == E.TOPIC_EDGES) & (F.col("edge_type") == "CALLS") & (F.col("age") == 0)).select(*key, "source_id", "target_id").distinct()
+    arcs = calls.join(callers, [*key, "source_id"]).join(callees, [*key, "target_id"]).select(
+        F.struct(*key, F.col("callee").alias("name")).alias("src"), F.struct(*key, F.col("caller").alias("name")).alias("dst")
+    ).join(functions.select(F.col("id").alias("dst")), "dst", "left_semi")
+    reached = reachable_from(functions.filter("changed").select("id"), arcs)
+    return reached.select("id.repo", "id.file_path", F.col("id.name").alias("function_name"), F.col("depth").cast("int").alias("hops"))
+
+
 METADATA_OUTPUT = [
     "repo", "file_path", "commit_sha", "schema_version", "event_time", "file_size_bytes", "line_count",
     "content_hash", *E.METADATA_COUNT_FIELDS,

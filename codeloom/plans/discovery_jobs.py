@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from codeloom.operators import discovery as D
+from codeloom.operators import imports as I
 from codeloom.session import read_table
 
 
@@ -58,3 +59,13 @@ def sample_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def module_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.module_names(discovered_files(spark, tables_dir))
+
+
+def import_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of each checkout that import each other in a circle."""
+    return I.import_cycles(read_table(spark, tables_dir, "checkout_files"), _repos(spark, tables_dir))
+
+
+def link_calls_across_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls of imported functions and classes, with the files that define them."""
+    return I.calls_across_files(read_table(spark, tables_dir, "checkout_files"), _repos(spark, tables_dir))

@@ -94,3 +94,8 @@ def largest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repo_metrics_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.repo_metrics_rollup(_log(spark, tables_dir))
+
+
+def change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Functions that each file's latest commit changed, and those that call them."""
+    return L.change_impact(_log(spark, tables_dir))

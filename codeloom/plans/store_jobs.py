@@ -121,3 +121,12 @@ def orphan_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def data_flow_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.data_flow_reach(*_graph(spark, tables_dir))
+
+
+def call_rank_by_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.call_rank_by_repo(*_graph(spark, tables_dir))
+
+
+def files_to_republish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose latest published version is not completely in the stores."""
+    return L.files_to_republish(_t(spark, tables_dir, "cpg_events"), *_graph(spark, tables_dir), _t(spark, tables_dir, "file_metadata_docs"))

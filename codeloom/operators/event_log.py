@@ -293,11 +293,11 @@ def files_to_republish(log: DataFrame, nodes: DataFrame, edges: DataFrame, docs:
     """Files whose latest published version is not completely stored: how many of its nodes and
     edges are missing, and whether its metadata document is there. Files that failed to parse
     have no such document and are left out."""
-    core = event_core(log)
-    latest = file_versions(core).filter("age = 0 AND has_metadata").select("repo", "file_path", "commit_sha")
     key = ["repo", "file_path"]
-    ids = _of_versions(core.select(*key, "commit_sha", "element_id", "edge_id", "topic"), latest)
-    missing = latest
+    # Stored, so that each record is parsed once for the versions and for both kinds of ids.
+    core = cut_lineage(event_core(log).select(*key, "commit_sha", "event_ts", "element_id", "edge_id", "topic"))
+    latest = cut_lineage(file_versions(core).filter("age = 0 AND has_metadata").select(*key, "commit_sha"))
+    ids, missing = _of_versions(core, latest), latest
     for topic, column, store, name in ((E.TOPIC_NODES, "element_id", nodes, "missing_nodes"), (E.TOPIC_EDGES, "edge_id", edges, "missing_edges")):
         lost = ids.filter(F.col("topic") == topic).select(*key, column).distinct().join(store.select(column), column, "left_anti")
         missing = missing.join(lost.groupBy(key).agg(F.count(F.lit(1)).alias(name)), key, "left").fillna(0, [name])
@@ -309,13 +309,14 @@ def files_to_republish(log: DataFrame, nodes: DataFrame, edges: DataFrame, docs:
 def change_impact(log: DataFrame) -> DataFrame:
     """Functions of each file's latest version that differ from the version before (hops 0) or reach
     such a function through calls within the file, with the fewest calls needed."""
-    core, key = event_core(log), ["repo", "file_path"]
-    versions = file_versions(core).filter("age < 2")
+    key = ["repo", "file_path"]
+    fields = [E.json_str("$.qualname").alias("scope"), E.json_str("$.label").alias("label")]
+    core = cut_lineage(event_core(log).select("*", *fields).drop(E.VARIANT_COL, "msg_key", "log_ts", "log_partition", "log_offset"))
+    versions = cut_lineage(file_versions(core).filter("age < 2"))
     changed_files = versions.filter("age = 1").select(*key)
     recent = _of_versions(core, versions.select(*key, "commit_sha", "age").join(changed_files, key)).select(
         *key, "age", "topic", "element_id", "source_id", "target_id", "edge_type",
-        E.json_str("$.qualname").alias("scope"),
-        F.when(F.col("kind").isin("FunctionDef", "AsyncFunctionDef"), F.concat(E.json_str("$.qualname"), F.lit("."), E.json_str("$.label"))).alias("name"),
+        "scope", F.when(F.col("kind").isin("FunctionDef", "AsyncFunctionDef"), F.concat("scope", F.lit("."), "label")).alias("name"),
     )
     recent = cut_lineage(recent.filter(F.col("topic").isin(E.TOPIC_NODES, E.TOPIC_EDGES)))
     nodes = recent.filter(F.col("topic") == E.TOPIC_NODES)

@@ -2,8 +2,9 @@
 
 Documents fall into cells of equal source, language and topic. The cells' token weights are
 scaled to the target share of each source, then of each language, then of each topic, over
-and over, until all three fit. The share of a cell's tokens that the fitted weights ask for is
-the probability with which each of its documents is taken.
+and over, until all three fit. The fitted weight over the tokens that a cell has says how often each
+of its documents is used: below one some are left, above one they are repeated. So the mixture
+has about as many tokens as the corpus, however small its rarest source is.
 """
 
 from __future__ import annotations
@@ -70,11 +71,12 @@ def rake(cells: DataFrame, targets: DataFrame | None = None, evenness: float = E
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame | None = None, seed: int = 17) -> DataFrame:
-    """All rows and columns of `docs` with _topic, _tokens, _probability and _taken.
+    """All rows and columns of `docs` with _topic, _tokens, _probability, _taken and _copies.
 
-    The cell that gains most is taken whole and the others in proportion, so the documents
-    taken have the target shares of tokens. A document is taken by a hash of its id, the same
-    in every run; repeated ids are taken or left together. Null sources and languages count
+    `_copies` is how often a document is used: the whole part of its cell's rate, and once more
+    with the probability of the rest, so the copies have the target shares of tokens.
+    `_probability` is that of at least one copy. The draw is a hash of the document's id, the
+    same in every run; repeated ids get equal numbers of copies. Null sources and languages count
     as values of their own, and documents without words weigh nothing and are left.
     """
     keys = [F.coalesce(F.col(name).cast("string"), F.lit("(none)")).alias(f"_{name}") for name in ("source", "lang")]
@@ -88,19 +90,19 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, seed: int = 1
         F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0).alias("_rate"),
     )
     rates = stored(rates, "rates")
-    most = rates.agg(F.max("_rate")).first()[0] or 1.0
     draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 11) / float(1 << 53)
-    joined = marked.join(rates, ["_source", "_lang", "_topic"], "left")
-    rated = joined.withColumn("_probability", F.coalesce("_rate", F.lit(0.0)) / most)
-    return rated.withColumn("_taken", (F.col("_tokens") > 0) & (draw < F.col("_probability"))).select(
-        *docs.columns, "_topic", "_tokens", "_probability", "_taken"
+    rate = F.when(F.col("_tokens") > 0, F.col("_rate")).otherwise(0.0)
+    copies = F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("int")
+    rated = marked.join(rates, ["_source", "_lang", "_topic"], "left").withColumn("_rate", rate)
+    return rated.withColumn("_copies", copies.cast("int")).select(
+        *docs.columns, "_topic", "_tokens", F.least("_rate", F.lit(1.0)).alias("_probability"), (F.col("_copies") > 0).alias("_taken"), "_copies"
     )
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's cell, its probability to be taken into the mixture, and whether it is."""
+    """Each document's cell, its probability to be taken into the mixture, whether it is, and how often."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
     return mix_sources(docs).select(
         "doc_id", "source", "lang", F.col("_topic").alias("topic"), F.col("_tokens").alias("n_tokens"),
-        F.col("_probability").alias("probability"), F.col("_taken").alias("taken"),
+        F.col("_probability").alias("probability"), F.col("_taken").alias("taken"), F.col("_copies").alias("copies"),
     )

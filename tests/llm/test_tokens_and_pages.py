@@ -74,6 +74,13 @@ def test_mixture_of_odd_rows(spark):
     assert mixed.count() == 200 and mixed.filter("_taken AND text IS NULL").isEmpty() and mixed.filter("_taken").count() > 80
 
 
+def test_a_tiny_source_leaves_the_rest_of_the_mixture(spark):
+    rows = [(i, "five words in each text", "large", "en") for i in range(4000)] + [(4000, "only three words", "tiny", "en")]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string"))
+    copies = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum("_copies").alias("n")).collect()}
+    assert 3950 < copies["large"] <= 4000 and copies["tiny"] >= 2
+
+
 PAGE = '<html class="no-sidebar"><head><title>T</title><script>var a="</p>";</script></head><body><nav>Menu</nav><div class="ad">Buy</div>%s<footer>End</footer></body></html>'
 
 

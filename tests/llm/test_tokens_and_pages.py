@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from codeloom.llm.html_text import main_text
+from codeloom.llm.html_text import main_text, page_lines
 from codeloom.llm.license_texts import LICENSES
 from codeloom.llm.licenses import find_licenses
 from codeloom.llm.mixing import mix_sources, rake
@@ -97,6 +97,16 @@ def test_page_text(spark):
     assert got == {k: (t, len(t)) for k, t in expected.items()}
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<div class="layout has-sidebar"><article><p>Text</article></div>', "Text"),
+    ('<form><div class="sidebar"><article class="post category-social"><p>Text</article><p>Beside</div></form>', "Text"),
+    ('<article class="widget"><h2 id="search">Search</h2><section id="related">Work</section><div class="share">Send</div></article>', "Search\nWork"),
+    ('<main><article><p>A longer text</article><div class="comments"><article>Nice!</article></div></main>', "A longer text"),
+])
+def test_parts_named_like_menus_keep_the_article(html, text):
+    assert page_lines(html) == (text.split("\n"), True)
+
+
 def test_licenses_are_found_where_they_are(spark):
     edited = LICENSES["MIT"].replace("free of charge", "free of any charge").replace("merge, ", "")
     rows = [(1, f"Intro İ. {edited} Outro"), (2, "Free software is distributed in the hope of the license"), (3, None), (4, "released under the mit license " * 3)]

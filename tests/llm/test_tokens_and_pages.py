@@ -107,6 +107,14 @@ def test_parts_named_like_menus_keep_the_article(html, text):
     assert page_lines(html) == (text.split("\n"), True)
 
 
+def test_site_lines_are_told_from_copied_text(spark):
+    site = "<p>Site<p>Menu of it<p>%s<p>%s<p>Terms"
+    texts = {"http://a/1": "one", "http://a/2": "two", "http://b/1": "one", **{f"http://b/2{k}": "copied" for k in range(4)}, **{f"http://b/{k}": f"text {k}" for k in range(3, 9)}}
+    pages = [(k, url, site % (text, text + " more")) for k, (url, text) in enumerate(texts.items())]
+    got = {r.url: r.text for r in main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(3)).collect()}
+    assert got == {url: f"{text}\n{text} more" for url, text in texts.items()}
+
+
 def test_licenses_are_found_where_they_are(spark):
     edited = LICENSES["MIT"].replace("free of charge", "free of any charge").replace("merge, ", "")
     rows = [(1, f"Intro İ. {edited} Outro"), (2, "Free software is distributed in the hope of the license"), (3, None), (4, "released under the mit license " * 3)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from codeloom.llm.html_text import main_text, page_lines
 from codeloom.llm.license_texts import LICENSES
-from codeloom.llm.licenses import find_licenses
+from codeloom.llm.licenses import LicenseFinder, find_licenses
 from codeloom.llm.mixing import mix_sources, rake
 from codeloom.llm.packing import pack_documents
 from codeloom.llm.quality import quality_scores
@@ -123,6 +123,15 @@ def test_licenses_are_found_where_they_are(spark):
     assert got[1:] == [(4, "MIT notice", 31 * k, 31 * k + 30) for k in range(3)]
 
 
+def test_the_closest_of_similar_licenses_is_found():
+    find = LicenseFinder(LICENSES, 0.8)
+    for name, text in LICENSES.items():
+        assert [x[0] for x in find(f"Made by us. {text} Thanks to all.")] == [name]
+    assert find("Licensed under the Other License, Version 2.0") == []
+    line = "# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR MIT) AND CC0-1.0\nimport os"
+    assert [(x[0], line[x[2] : x[3]]) for x in find(line)] == [(x, x) for x in ("GPL-2.0-only", "MIT", "CC0-1.0")]
+
+
 def test_quality_on_held_out_rows(spark, sf_dir):
     docs, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
     scored = quality_scores(docs, labels)

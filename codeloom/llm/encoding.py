@@ -1,4 +1,4 @@
-"""Token ids and token counts of whole texts, with each word encoded once and remembered.
+"""Token counts of whole texts, with each word encoded once and remembered.
 
 A text is cut at spaces, which no token crosses, and its result is put together from its
 words. Words not met before go to the tokenizer in batches of lines, since a call for each word
@@ -125,11 +125,6 @@ def _encoder(kind: str, path: str, measure: Callable, join: Callable) -> Encoder
     return _loaded[kind, path]
 
 
-def id_encoder(path: str) -> Encoder:
-    """Gives the ids of a text as little-endian unsigned 32-bit integers."""
-    return _encoder("ids", path, bytes, b"".join)
-
-
 def length_encoder(path: str) -> Encoder:
     """Gives the number of tokens of a text."""
     return _encoder("lengths", path, lambda ids: len(ids) // 4, sum)

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeloom.llm.encoding import id_encoder
 from codeloom.llm.tables import read_table, stored
+from codeloom.llm.word_ids import encoded
 
 SEQUENCE_LENGTH = 4096
 END_OF_TEXT = 1
@@ -34,18 +34,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH,
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = id_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows, of = [], []
-            for k, ids in enumerate(ids_of(batch.column("text").to_pylist())):
-                ids = memoryview(ids + end)
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at : at + 4 * length]
-                    rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part)))
-                    of.append(k)
-            columns = [pa.array(x, pa.int64()) for x in zip(*rows)] if rows else [pa.array([], pa.int64())] * 4
-            columns[0] = columns[0].cast(pa.int32())
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(of, pa.int64())), *columns], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+            for first, offsets, ids in encoded(batch.column("text"), tokenizer, end_id):
+                pieces = -(-np.diff(offsets) // length)
+                of = np.repeat(np.arange(len(pieces)), pieces)
+                piece = np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = piece * length
+                begin = offsets[of] + start
+                end = np.minimum(begin + length, offsets[of + 1])
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(begin.tolist(), end.tolist())]
+                yield pa.record_batch(
+                    [batch.column("doc_id").take(pa.array(first + of)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(end - begin), pa.array(sums, pa.int64())],
+                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codeloom.llm.encoding import id_encoder
 from codeloom.llm.tables import new_work_dir, read_table, stored
+from codeloom.llm.word_ids import encoded
 
 END_OF_TEXT = 2
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.create.index": "true", "compression": "zstd"}
@@ -33,19 +33,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end, before = id_encoder(tokenizer), np.array([end_id], "<u4").tobytes(), 0
+        before = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                rows = batch.slice(at, 512)
-                ids = [x + end for x in ids_of(rows.column("text").to_pylist())]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                values = pa.array(np.frombuffer(b"".join(ids), "<u4").view("<i4"))
-                yield pa.record_batch([
-                    rows.column("part"), rows.column("doc_id"), pa.array(before + ends[:-1]), pa.array(sizes),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values),
-                ], names=["part", "doc_id", "part_start", "n_tokens", "token_ids"])
-                before += int(ends[-1])
+            for first, offsets, ids in encoded(batch.column("text"), tokenizer, end_id):
+                rows = batch.slice(first, len(offsets) - 1)
+                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.view("<i4")))
+                yield pa.record_batch(
+                    [rows.column("part"), rows.column("doc_id"), pa.array(before + offsets[:-1]), pa.array(np.diff(offsets)), lists],
+                    names=["part", "doc_id", "part_start", "n_tokens", "token_ids"])
+                before += len(ids)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")

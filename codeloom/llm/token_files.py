@@ -46,8 +46,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
     kind = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     numbered = ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text")
-    encoded = numbered.mapInArrow(encode, f"part int, doc_id {kind}, part_start bigint, n_tokens bigint, token_ids array<int>")
-    encoded.write.options(**ORC_OPTIONS).orc(path)
+    files = numbered.mapInArrow(encode, f"part int, doc_id {kind}, part_start bigint, n_tokens bigint, token_ids array<int>")
+    files.write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from codeloom.session import cut_lineage
+
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, salt_buckets: int = 64) -> DataFrame:
     """Top k rows per group, ranked 1..k in `order`, in two stages.
@@ -22,13 +24,14 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 def number_within_groups(df: DataFrame, group: str, key: Column, out: str = "position", partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... within each group in `key` order, for distinct keys.
 
-    A global range partitioning on (group, key) splits even a huge group over many tasks.
+    A global range partitioning on (group, key) splits even a huge group over many tasks. Its
+    borders are sampled anew each time it runs, so the slices are stored before they are numbered.
     Each task numbers its own slice; a small table of per-slice counts gives every slice
     its starting offset within the group.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_key", key)
-    ranged = keyed.repartitionByRange(n, F.col(group), F.col("_key")).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(keyed.repartitionByRange(n, F.col(group), F.col("_key")).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy("_key"))
     )

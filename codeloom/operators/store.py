@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 from codeloom.functions import events as E
 from codeloom.functions import paths as P
 from codeloom.operators import event_log as L
+from codeloom.session import cut_lineage
 
 NODE_FIELDS = ["kind", "label", "file_path", "repo", "commit_sha"]
 EDGE_FIELDS = ["source_id", "target_id", "edge_type", "file_path", "repo", "commit_sha"]
 
 
-def node_records(log: DataFrame) -> DataFrame:
-    """cpg.nodes records with a string element_id, decoded, with their newest-first order."""
-    df = E.with_variant(log.select(*L.LOG_COLUMNS)).filter((F.col("topic") == E.TOPIC_NODES) & E.node_key_ok())
+def _element_records(log: DataFrame) -> DataFrame:
+    """Node and edge records that can be applied, decoded in one pass: topic, ids, fields and their
+    newest-first order. `properties` and `_props_type` are those of nodes."""
+    topic = F.col("topic")
+    df = E.with_variant(log.select(*L.LOG_COLUMNS)).filter(
+        ((topic == E.TOPIC_NODES) & E.node_key_ok()) | ((topic == E.TOPIC_EDGES) & E.edge_key_ok()))
+    names = ["element_id", "edge_id", "qualname", *dict.fromkeys([*NODE_FIELDS, *EDGE_FIELDS])]
     return df.select(
-        E.json_str("$.element_id").alias("element_id"),
-        *[E.json_str(f"$.{c}").alias(c) for c in NODE_FIELDS],
-        E.json_str("$.qualname").alias("qualname"),
+        "topic", *[E.json_str(f"$.{c}").alias(c) for c in names],
         E.json_type("$.properties").alias("_props_type"),
         E.json_string_map("$.properties").alias("properties"),
         E.parse_event_time(E.json_str("$.event_time")).alias("event_ts"),
@@ -33,20 +36,22 @@ def node_records(log: DataFrame) -> DataFrame:
     ).withColumn("_order", E.newest_order("event_ts"))
 
 
+def node_records(log: DataFrame) -> DataFrame:
+    """cpg.nodes records with a string element_id, decoded, with their newest-first order."""
+    return _element_records(log.filter(F.col("topic") == E.TOPIC_NODES)).drop("topic", "edge_id", "source_id", "target_id", "edge_type")
+
+
 def edge_records(log: DataFrame) -> DataFrame:
     """cpg.edges records with string edge_id, source_id and target_id, decoded."""
-    df = E.with_variant(log.select(*L.LOG_COLUMNS)).filter((F.col("topic") == E.TOPIC_EDGES) & E.edge_key_ok())
-    return df.select(
-        E.json_str("$.edge_id").alias("edge_id"),
-        *[E.json_str(f"$.{c}").alias(c) for c in EDGE_FIELDS],
-        E.parse_event_time(E.json_str("$.event_time")).alias("event_ts"),
-        "log_ts", "log_offset", "log_partition",
-    ).withColumn("_order", E.newest_order("event_ts"))
+    return _element_records(log.filter(F.col("topic") == E.TOPIC_EDGES)).select(
+        "edge_id", *EDGE_FIELDS, "event_ts", "log_ts", "log_offset", "log_partition", "_order")
 
 
-def node_id_set(node_state: DataFrame, log: DataFrame) -> DataFrame:
-    """Ids of all nodes after applying the log: stored ids plus ids of node records."""
-    return node_state.select("element_id").union(node_records(log).select("element_id")).distinct()
+def _stored_records(log: DataFrame, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Node ids, and edge records with `fields`, from records decoded once and stored."""
+    records = cut_lineage(_element_records(log).select("topic", "element_id", *fields))
+    nodes = records.filter(F.col("topic") == E.TOPIC_NODES).select("element_id")
+    return nodes, records.filter(F.col("topic") == E.TOPIC_EDGES).select(*fields)
 
 
 def _newest(records: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -62,18 +67,17 @@ def upsert_graph_nodes(node_state: DataFrame, log: DataFrame) -> DataFrame:
     return newest.unionByName(kept)
 
 
-def attachable_edge_records(node_state: DataFrame, log: DataFrame) -> DataFrame:
-    """Edge records whose two endpoints are nodes after the node merge."""
-    ids = node_id_set(node_state, log)
-    recs = edge_records(log)
-    src = ids.withColumnRenamed("element_id", "source_id")
-    dst = ids.withColumnRenamed("element_id", "target_id")
-    return recs.join(src, "source_id", "left_semi").join(dst, "target_id", "left_semi")
+def _attachable(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """Edges whose two endpoints are among `ids`."""
+    return edges.join(ids.withColumnRenamed("element_id", "source_id"), "source_id", "left_semi").join(
+        ids.withColumnRenamed("element_id", "target_id"), "target_id", "left_semi")
 
 
 def upsert_graph_edges(node_state: DataFrame, edge_state: DataFrame, log: DataFrame) -> DataFrame:
     """Stored edges merged with edge records whose endpoints exist after the node merge."""
-    newest = _newest(attachable_edge_records(node_state, log), "edge_id", EDGE_FIELDS).withColumn("from_event", F.lit(True))
+    nodes, edges = _stored_records(log, ["edge_id", *EDGE_FIELDS, "_order"])
+    ids = node_state.select("element_id").union(nodes).distinct()
+    newest = _newest(_attachable(edges, ids), "edge_id", EDGE_FIELDS).withColumn("from_event", F.lit(True))
     stored = edge_state.select("edge_id", *EDGE_FIELDS)
     kept = stored.join(newest.select("edge_id"), "edge_id", "left_anti").withColumn("from_event", F.lit(False))
     return newest.unionByName(kept)
@@ -81,8 +85,8 @@ def upsert_graph_edges(node_state: DataFrame, edge_state: DataFrame, log: DataFr
 
 def attach_edges(node_state: DataFrame, log: DataFrame) -> DataFrame:
     """Distinct edge records split by whether each endpoint node exists after the node merge."""
-    ids = node_id_set(node_state, log).withColumn("_present", F.lit(True))
-    edges = edge_records(log).select("edge_id", "source_id", "target_id").distinct()
+    nodes, edges = _stored_records(log, ["edge_id", "source_id", "target_id"])
+    ids, edges = node_state.select("element_id").union(nodes).distinct().withColumn("_present", F.lit(True)), edges.distinct()
     src = ids.select(F.col("element_id").alias("source_id"), F.col("_present").alias("source_present"))
     dst = ids.select(F.col("element_id").alias("target_id"), F.col("_present").alias("target_present"))
     out = edges.join(src, "source_id", "left").join(dst, "target_id", "left")
@@ -128,23 +132,25 @@ def dangling_edges(node_state: DataFrame, edge_state: DataFrame) -> DataFrame:
 def graph_counts(node_state: DataFrame, edge_state: DataFrame, log: DataFrame) -> DataFrame:
     """Distinct nodes and edges after ingesting the log, checked by ingesting it a second time.
 
-    The second ingest starts from the result of the first; a difference in either count
-    raises an error instead of returning numbers.
+    The second ingest starts from the stored ids of the first; a difference in either count raises
+    an error instead of returning numbers. The log is decoded once. Empty tables count zero.
     """
-    nodes1 = upsert_graph_nodes(node_state, log)
-    edges1 = upsert_graph_edges(node_state, edge_state, log)
-    nodes2 = upsert_graph_nodes(nodes1.select("element_id", *NODE_FIELDS), log)
-    edges2 = upsert_graph_edges(nodes1.select("element_id", *NODE_FIELDS), edges1.select("edge_id", *EDGE_FIELDS), log)
-    c1 = nodes1.select(F.lit(1).alias("_k"), F.col("element_id")).groupBy("_k").agg(F.count_distinct("element_id").alias("n1"))
-    e1 = edges1.select(F.lit(1).alias("_k"), F.col("edge_id")).groupBy("_k").agg(F.count_distinct("edge_id").alias("e1"))
-    c2 = nodes2.select(F.lit(1).alias("_k"), F.col("element_id")).groupBy("_k").agg(F.count_distinct("element_id").alias("n2"))
-    e2 = edges2.select(F.lit(1).alias("_k"), F.col("edge_id")).groupBy("_k").agg(F.count_distinct("edge_id").alias("e2"))
-    both = c1.join(e1, "_k").join(c2, "_k").join(e2, "_k")
-    check = F.when(
-        (F.col("n1") != F.col("n2")) | (F.col("e1") != F.col("e2")),
-        F.raise_error(F.lit("re-ingesting the log changed the graph counts")),
-    )
-    return both.select(F.coalesce(check.cast("bigint"), F.col("n1")).alias("nodes"), F.col("e1").alias("edges"))
+    new_nodes, new_edges = _stored_records(log, ["edge_id", "source_id", "target_id"])
+
+    def ingest(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+        nodes = cut_lineage(nodes.union(new_nodes).distinct())
+        return nodes, cut_lineage(edges.union(_attachable(new_edges, nodes).select("edge_id")).distinct())
+
+    first = ingest(node_state.select("element_id"), edge_state.select("edge_id"))
+    counted = None
+    for name, ids in zip(("n1", "e1", "n2", "e2"), (*first, *ingest(*first))):
+        one = ids.select(F.lit(name).alias("name"))
+        counted = one if counted is None else counted.union(one)
+    both = counted.agg(*[F.count_if(F.col("name") == name).alias(name) for name in ("n1", "e1", "n2", "e2")])
+    same = (F.col("n1") == F.col("n2")) & (F.col("e1") == F.col("e2"))
+    return both.select(
+        F.when(same, F.col("n1")).otherwise(F.raise_error(F.lit("re-ingesting the log changed the graph counts")).cast("bigint")).alias("nodes"),
+        F.col("e1").alias("edges"))
 
 
 def prune_stale_graph(node_state: DataFrame, edge_state: DataFrame, log: DataFrame) -> DataFrame:

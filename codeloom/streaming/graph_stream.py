@@ -4,8 +4,9 @@ Per micro-batch: node records are merged into the node table (newest record wins
 event time, log time and offset); then this batch's edge records and the edges still
 pending from earlier batches are split by whether both endpoints are now stored nodes.
 Attachable edges are merged into the edge table; the others stay pending for later batches.
-All three tables are versioned and committed under the batch id, so a retried batch
-changes nothing.
+All three tables are bucketed by id: a batch rewrites only the buckets its ids lie in, and looks
+for endpoints only in theirs. Each is committed under the batch id, so a retried batch changes
+nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from codeloom.functions import events as E
 from codeloom.operators import store as S
+from codeloom.session import cut_lineage
 from codeloom.sources.versioned_table import VersionedTable
 from codeloom.streaming.metadata_stream import quarantine_batch
 
@@ -34,9 +36,9 @@ def _merge_newest(current: DataFrame, incoming: DataFrame, key: str, fields: lis
 class GraphStoreSink:
     def __init__(self, spark: SparkSession, root: str):
         root = root.rstrip("/")
-        self.nodes = VersionedTable(spark, f"{root}/nodes", NODE_DDL)
-        self.edges = VersionedTable(spark, f"{root}/edges", EDGE_DDL)
-        self.pending = VersionedTable(spark, f"{root}/pending", EDGE_DDL)
+        self.nodes = VersionedTable(spark, f"{root}/nodes", NODE_DDL, ["element_id"])
+        self.edges = VersionedTable(spark, f"{root}/edges", EDGE_DDL, ["edge_id"])
+        self.pending = VersionedTable(spark, f"{root}/pending", EDGE_DDL, ["edge_id"])
         self.quarantine_path = f"{root}/quarantine"
 
     def seed(self, node_state: DataFrame, edge_state: DataFrame) -> None:
@@ -51,20 +53,21 @@ class GraphStoreSink:
         quarantine_batch(graph_topics, self.quarantine_path, batch_id)
         # Nodes first.
         node_recs = S.node_records(graph_topics).select("element_id", *S.NODE_FIELDS, "_order")
-        nodes = _merge_newest(self.nodes.read(), node_recs, "element_id", S.NODE_FIELDS)
-        if not self.nodes.has_batch(batch_id):
-            self.nodes.commit(nodes, batch_id)
-        ids = self.nodes.read().select("element_id")
+        self.nodes.update(node_recs, lambda stored, new: _merge_newest(stored, new, "element_id", S.NODE_FIELDS), batch_id)
         # Then this batch's edges together with those still pending.
-        edge_recs = S.edge_records(graph_topics).select("edge_id", *S.EDGE_FIELDS, "_order")
-        waiting = self.pending.read().unionByName(edge_recs)
-        ok = waiting.join(ids.withColumnRenamed("element_id", "source_id"), "source_id", "left_semi").join(
-            ids.withColumnRenamed("element_id", "target_id"), "target_id", "left_semi"
-        )
-        still = waiting.join(ok.select("edge_id", "_order"), ["edge_id", "_order"], "left_anti")
-        if not self.edges.has_batch(batch_id):
-            self.edges.commit(_merge_newest(self.edges.read(), ok, "edge_id", S.EDGE_FIELDS), batch_id)
-        self.pending.commit(still.select("edge_id", *S.EDGE_FIELDS, "_order"), batch_id)
+        columns = ["edge_id", *S.EDGE_FIELDS, "_order"]
+        arrived = S.edge_records(graph_topics).select(*columns, F.lit(True).alias("_new"))
+        waiting = cut_lineage(self.pending.read().select(*columns, F.lit(False).alias("_new")).unionByName(arrived))
+        ends = waiting.select(F.explode(F.array("source_id", "target_id")).alias("element_id"))
+        ids = self.nodes.near(ends, "element_id").select("element_id")
+        flagged = waiting.join(ids.select(F.col("element_id").alias("source_id"), F.lit(True).alias("_source")), "source_id", "left").join(
+            ids.select(F.col("element_id").alias("target_id"), F.lit(True).alias("_target")), "target_id", "left"
+        ).withColumn("_attached", F.col("_source").isNotNull() & F.col("_target").isNotNull())
+        # Edges that go on waiting are left where they are.
+        moved = cut_lineage(flagged.filter("_new OR _attached").select(*columns, "_attached"))
+        self.edges.update(moved.filter("_attached").select(*columns), lambda stored, new: _merge_newest(stored, new, "edge_id", S.EDGE_FIELDS), batch_id)
+        self.pending.update(moved, lambda stored, new: stored.select(*columns).unionByName(new.filter("NOT _attached").select(*columns)).distinct().join(
+            new.filter("_attached").select("edge_id", "_order"), ["edge_id", "_order"], "left_anti"), batch_id)
 
     def graph(self) -> DataFrame:
         """One row per stored id: entity, id, kind, repo, file_path, commit_sha, endpoints."""

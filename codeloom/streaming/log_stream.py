@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from codeloom.operators import event_log as L
 from codeloom.sources.versioned_table import VersionedTable
 
-COPY_KEY_DDL = "copy_key string"
-DEDUPED_DDL = "topic string, msg_key string, value string, log_partition int, log_offset bigint, log_ts timestamp"
+FIRST_COPIES_DDL = "copy_key string, topic string, msg_key string, value string, log_partition int, log_offset bigint, log_ts timestamp"
 
 
 def copy_key() -> "F.Column":
@@ -17,35 +16,40 @@ def copy_key() -> "F.Column":
     return F.sha2(F.concat_ws("\u0000", F.col("topic"), F.coalesce(F.concat(F.lit("k"), "msg_key"), F.lit("n")), F.col("value")), 256)
 
 
+def _first_copy() -> "F.Column":
+    """The record that stands first in the log: by log_ts, then topic, log_partition, log_offset."""
+    place = ["log_ts", "topic", "log_partition", "log_offset"]
+    return F.min(F.struct(*place, *[c for c in L.LOG_COLUMNS if c not in place]))
+
+
+def first_copies(log_stream: DataFrame) -> DataFrame:
+    """Streaming: the first copy of each record so far, given out again whenever an earlier one arrives.
+
+    Spark's state store keeps the first copy of every record, without a time limit, since copies can
+    be any time apart. Run it in update mode, and with the RocksDB state store for long logs.
+    """
+    return log_stream.withColumn("copy_key", copy_key()).groupBy("copy_key").agg(_first_copy().alias("r")).select("r.*")
+
+
 class DedupeSink:
-    """foreachBatch target keeping the first copy of each record across all batches.
+    """foreachBatch target holding the first copy of each record, whatever order they arrive in.
 
-    State is the table of content keys already emitted (hashes only). Within a batch the
-    first copy by (log_ts, topic, log_partition, log_offset) is kept; keys seen in an earlier
-    batch are dropped. Output and state are committed per batch id, so retries are no-ops.
+    Takes the output of `first_copies` or the log itself. An earlier copy takes the place of a later
+    one. Only the buckets of the records that arrive are rewritten; retried batches are no-ops.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        root = root.rstrip("/")
-        self.seen = VersionedTable(spark, f"{root}/seen", COPY_KEY_DDL)
-        self.out_path = f"{root}/out"
-        self.spark = spark
+        self.table = VersionedTable(spark, f"{root.rstrip('/')}/first", FIRST_COPIES_DDL, ["copy_key"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.seen.has_batch(batch_id):
-            return
-        order = F.struct("log_ts", "topic", "log_partition", "log_offset")
-        keyed = batch.withColumn("copy_key", copy_key())
-        first = keyed.groupBy("copy_key").agg(F.min_by(F.struct(*L.LOG_COLUMNS), order).alias("r")).select("copy_key", "r.*")
-        fresh = first.join(self.seen.read(), "copy_key", "left_anti").cache()
-        fresh.select(*L.LOG_COLUMNS).write.mode("overwrite").parquet(f"{self.out_path}/batch_id={batch_id}")
-        self.seen.commit(self.seen.read().unionByName(fresh.select("copy_key")), batch_id)
-        fresh.unpersist()
+        def earliest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            first = stored.unionByName(new).groupBy("copy_key").agg(_first_copy().alias("r"))
+            return first.select("copy_key", *[f"r.{c}" for c in L.LOG_COLUMNS])
+
+        self.table.update(batch.select(copy_key().alias("copy_key"), *L.LOG_COLUMNS), earliest, batch_id)
 
     def result(self) -> DataFrame:
-        if self.seen.current_version() is None:  # no batch has arrived yet
-            return self.spark.createDataFrame([], DEDUPED_DDL)
-        return self.spark.read.schema(DEDUPED_DDL + ", batch_id bigint").parquet(self.out_path).drop("batch_id")
+        return self.table.read().drop("copy_key")
 
 
 def hourly_counts(log_stream: DataFrame, lateness: str = "30 days") -> DataFrame:
@@ -66,15 +70,12 @@ class HourlyCountsSink:
     DDL = "topic string, window_start timestamp, repo string, file_path string, records bigint"
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, f"{root.rstrip('/')}/hourly", self.DDL)
+        self.keys = ["topic", "window_start", "repo", "file_path"]
+        self.table = VersionedTable(spark, f"{root.rstrip('/')}/hourly", self.DDL, self.keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_batch(batch_id):
-            return
         updates = batch.select("topic", F.col("w.start").alias("window_start"), "repo", "file_path", "records")
-        keys = ["topic", "window_start", "repo", "file_path"]
-        kept = self.table.read().join(updates.select(*keys), keys, "left_anti")
-        self.table.commit(kept.unionByName(updates), batch_id)
+        self.table.replace(updates, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().groupBy("topic", "window_start").agg(

@@ -33,3 +33,16 @@ def test_edge_cases_by_hand(spark):
     assert got == sorted(["__init__.py", "_priv/b.py", "rebuild/x.py", "x_test.py", "a/b.py", "a.py", "c.py", "d/e.py"])
     order = [r.rel_path for r in D.sort_paths(files).orderBy("position").collect()]
     assert order.index("a/b.py") < order.index("a.py")
+
+
+def test_positions_of_many_paths(spark):
+    from codeloom.operators.discovery import sort_paths
+
+    rows = spark.range(150_000).selectExpr("CASE WHEN id % 3 = 0 THEN id % 7 ELSE 9 END AS repo_id", "concat('p', id * 7919 % 1000, CASE WHEN id % 2 = 0 THEN '/' ELSE '.' END, id, '.py') AS rel_path")
+    got = sorted((r.repo_id, r.position, r.rel_path) for r in sort_paths(rows.repartition(40)).collect())
+    expected = sorted((r.repo_id, r.rel_path.split("/")) for r in rows.collect())
+    assert [(repo, path.split("/")) for repo, _, path in got] == expected
+    last = None
+    for repo, position, _ in got:
+        assert position == (last[1] + 1 if last and last[0] == repo else 1)
+        last = repo, position

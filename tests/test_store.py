@@ -50,3 +50,8 @@ def test_prune_lists_ids_missing_from_latest_version(spark):
     ])
     got = sorted((r.entity, r.id) for r in St.prune_stale_graph(nodes, edges, log).collect())
     assert got == [("node", "a"), ("node", "old")]
+
+
+def test_counts_of_empty_tables(spark):
+    nodes, edges = (spark.createDataFrame([], ddl) for ddl in ("element_id string", "edge_id string"))
+    assert [tuple(r) for r in St.graph_counts(nodes, edges, _log(spark, [])).collect()] == [(0, 0)]

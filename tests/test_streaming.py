@@ -89,3 +89,17 @@ def test_dedupe_sink_keeps_first_copy_across_batches(spark):
         "checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start().awaitTermination()
     got = {(r.msg_key, r.log_partition, r.log_offset) for r in sink.result().collect()}
     assert got == {(None, 0, 9), ("", 0, 1)}
+
+
+def test_first_copies_for_any_order_of_arrival(spark):
+    root = tempfile.mkdtemp(prefix="dedupe-")
+    log_dir = os.path.join(root, "log")
+    os.makedirs(log_dir)
+    rows = [("cpg.nodes", key, "{}", part, day, T0 + dt.timedelta(days=day)) for day in range(6) for key in (None, "", "k") for part in (1, 0)]
+    sink = log_stream.DedupeSink(spark, root)
+    for day in (3, 5, 4, 0, 2, 1):  # the earliest copies come late
+        _segment(log_dir, f"seg-{day}.parquet", [r for r in rows if r[4] == day])
+        stream = log_stream.first_copies(read_log_segments(spark, log_dir, 1))
+        stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start().awaitTermination()
+        assert {r.log_offset for r in sink.result().collect()} == ({3} if day > 2 else {0})
+    assert {(r.msg_key, r.log_partition, r.log_offset) for r in sink.result().collect()} == {(None, 0, 0), ("", 0, 0), ("k", 0, 0)}

@@ -2,13 +2,14 @@
 
 Texts are cut into shards, each indexed by an FM-index over word numbers. A phrase is only as
 frequent as its parts, so the shards list first their words, then pairs of words frequent in the
-whole corpus, then longer phrases made of frequent pairs; Spark adds the counts up over all shards.
+whole corpus, then longer phrases made of frequent pairs. Each time Spark adds the counts up over
+all shards before the next step.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,16 @@ from pyspark.sql import functions as F
 
 from codeloom.llm.fm_index import FMIndex, Phrases
 from codeloom.llm.tables import read_table, stored
-from codeloom.operators.ordering import top_k_per_group
+from codeloom.operators.ordering import number_within_groups, top_k_per_group
 
 MIN_COUNT, TOP = 30, 2_000
 LONGEST = 4
 #: A phrase is left out if a longer one has this share (in percent) of its occurrences.
 PART_OF_LONGER = 80
 #: Bytes of text of one task that are indexed at once, a shard for each language.
-SHARD_BYTES = 32_000_000
+SHARD_BYTES = 16_000_000
+#: Words of text for each bucket in which pairs are added up; it holds fewer pairs than that.
+BUCKET_WORDS = 1_000_000
 
 _WORD_COLUMNS = ["w1", "w2", "w3", "w4"]
 # ASCII letters in lower case, tabs as spaces, and marks that end a phrase as line ends.
@@ -74,38 +77,82 @@ def _shards(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, "shard bigint, lang string, words array<binary>, counts array<bigint>, places binary")
 
 
-def _frequent(counts: DataFrame, keys: list[str], least: int) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-
-
-def _index(places: pa.Table, words: pa.Table, depth: int) -> tuple[FMIndex, np.ndarray]:
-    """The index of a shard over its frequent words alone, and their ids in the corpus."""
+def _coded(places: pa.Table, words: pa.Table) -> pa.Table:
+    """A shard reduced to its frequent words: their ids in ascending order, and for each place the
+    number of its word among them, 0 wherever a phrase of frequent words ends."""
+    if not places.num_rows or not words.num_rows:
+        return pa.table({"shard": pa.array([], pa.int64()), "text": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
     at, ids = words.column("at").to_numpy(), words.column("id").to_numpy()
+    if int(ids.max()) >> 32:
+        raise ValueError("more than 4 billion frequent words")
     order = np.argsort(ids)
     text = np.frombuffer(places.column("places")[0].as_py(), "<i4")
-    ranks = np.zeros(int(text.max(initial=0)) + 1, np.int64)
+    ranks = np.zeros(max(int(text.max(initial=0)), int(at.max())) + 1, "<i4")
     ranks[at[order]] = np.arange(1, len(ids) + 1)
     text = ranks[text]
-    # Of several ends in a row one is enough.
-    return FMIndex(np.concatenate([[0], text[(text > 0) | (np.roll(text, 1) > 0)], [0]]), depth), ids[order]
+    text = text[(text > 0) | (np.roll(text, 1) > 0)]  # of several ends in a row one is enough
+    return pa.table({"shard": places.column("shard")[:1], "text": [np.concatenate([[0], text, [0]]).astype("<i4").tobytes()], "ids": [ids[order].astype("<u8").tobytes()]})
 
 
-def _pairs(places: pa.Table, words: pa.Table) -> pa.Table:
-    if not places.num_rows or not words.num_rows:
-        return pa.table({name: pa.array([], pa.int64()) for name in ("shard", "w1", "w2", "n")})
-    index, ids = _index(places, words, 2)
-    last, first, found = index.extend(index.single_words(), left=True)
-    return pa.table({"shard": pa.repeat(places.column("shard")[0], len(first)), "w1": ids[first - 1], "w2": ids[last], "n": found.count})
+def _pairs(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each shard's pairs of neighbours with their counts, dealt into buckets. A pair is the ids of
+    its words in the upper and lower half of 64 bits."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, text, ids in zip(*(batch.column(name).to_pylist() for name in ("shard", "text", "ids"))):
+                index, ids = FMIndex(np.frombuffer(text, "<i4"), 2), np.frombuffer(ids, "<u8")
+                last, first, found = index.extend(index.single_words(), left=True)
+                pairs = ids[first - 1] << np.uint64(32) | ids[last]
+                # The upper bits of the product depend on all bits of the pair.
+                bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)).astype(np.int64) % buckets
+                order = np.argsort(bucket, kind="stable")
+                names, starts = np.unique(bucket[order], return_index=True)
+                parts = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)])]
+                yield pa.record_batch({
+                    "bucket": pa.array(names), "shard": pa.array([shard] * len(names), pa.int64()), "pairs": pa.array([pairs[part].tobytes() for part in parts], pa.binary()),
+                    "counts": pa.array([found.count[part].astype("<i4").tobytes() for part in parts], pa.binary())})
+
+    return listed
 
 
-def _longer(places: pa.Table, known: pa.Table) -> pa.Table:
+def _frequent_pairs(least: int) -> Callable[[pa.Table], pa.Table]:
+    """Adds up the pairs of one bucket over all shards. Gives the frequent ones with their counts, in
+    a row without a shard, and to each shard those of them that it has."""
+
+    def added(table: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(value, "<u8") for value in table.column("pairs").to_pylist()]
+        pairs, counts = np.concatenate(lists), np.concatenate([np.frombuffer(value, "<i4") for value in table.column("counts").to_pylist()])
+        order = np.argsort(pairs, kind="stable")
+        starts = np.flatnonzero(np.diff(pairs[order], prepend=~pairs[order[:1]]))
+        totals = np.add.reduceat(counts[order].astype(np.int64), starts)
+        frequent = totals >= least
+        kept = np.zeros(len(pairs), bool)
+        kept[order] = np.repeat(frequent, np.diff(starts, append=len(pairs)))
+        ends = np.cumsum([len(pairs) for pairs in lists]).tolist()
+        own = [pairs[a:b][kept[a:b]].tobytes() for a, b in zip([0, *ends], ends)]
+        return pa.table({
+            "shard": pa.array([None, *table.column("shard").to_pylist()], pa.int64()), "pairs": pa.array([pairs[order[starts]][frequent].tobytes(), *own], pa.binary()),
+            "totals": pa.array([totals[frequent], *[None] * len(own)], pa.list_(pa.int64()))})
+
+    return added
+
+
+def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs, none = np.frombuffer(b"".join(batch.column("pairs").to_pylist()), "<u8"), np.zeros(len(batch.column("totals").flatten()), np.int64)
+        words = [(pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), none, none]
+        yield pa.record_batch([*map(pa.array, words), batch.column("totals").flatten()], names=[*_WORD_COLUMNS, "n"])
+
+
+def _longer(coded: pa.Table, known: pa.Table) -> pa.Table:
     """Phrases of three and four words of which all neighbours are frequent pairs."""
-    words, pairs = known.filter(pc.is_valid(known.column("at"))), known.filter(pc.is_null(known.column("at")))
-    if not places.num_rows or not pairs.num_rows:
+    frequent = np.frombuffer(b"".join(known.column("pairs").to_pylist()), "<u8")
+    if not coded.num_rows or not len(frequent):
         return pa.table({name: pa.array([], pa.int64()) for name in [*_WORD_COLUMNS, "n"]})
-    index, ids = _index(places, words, LONGEST)
-    rank = lambda name: np.searchsorted(ids, pairs.column(name).to_numpy()) + 1
-    frequent = np.sort(rank("id") * index.words + rank("next"))
+    index, ids = FMIndex(np.frombuffer(coded.column("text")[0].as_py(), "<i4"), LONGEST), np.frombuffer(coded.column("ids")[0].as_py(), "<u8")
+    rank = lambda words: np.searchsorted(ids, words) + 1
+    frequent = np.sort(rank(frequent >> np.uint64(32)) * index.words + rank(frequent & np.uint64(0xFFFFFFFF)))
 
     def kept(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         key = first * index.words + second
@@ -121,7 +168,7 @@ def _longer(places: pa.Table, known: pa.Table) -> pa.Table:
     two = extended([np.arange(1, index.words)], index.single_words(), left=True)
     three = extended(*two, left=True)
     four = extended(*three, left=False)
-    ids = np.concatenate([[0], ids])
+    ids = np.concatenate([[0], ids.astype(np.int64)])
     columns = [np.concatenate([ids[a], ids[b]]) for a, b in zip([*three[0], np.zeros(len(three[1].count), np.int64)], four[0])]
     return pa.table(dict(zip([*_WORD_COLUMNS, "n"], [*columns, np.concatenate([three[1].count, four[1].count])])))
 
@@ -130,23 +177,25 @@ def phrase_counts(docs: DataFrame, least: int = MIN_COUNT) -> tuple[DataFrame, D
     """Languages with their number of words (lang, n), frequent words (id, lang, word, n), and all
     phrases of up to four words with at least `least` occurrences: w1 to w4 (ids, 0 for none) and n."""
     shards = stored(_shards(docs), "shards")
-    sizes = shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b)).alias("n"))
+    sizes = stored(shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b)).alias("n")), "languages")
     listed = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
         "shard", "lang", (F.col("at") + 1).cast("bigint").alias("at"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    words = stored(_frequent(listed, ["lang", "word"], least).withColumn("id", F.monotonically_increasing_id() + 1), "words")
-    in_shard = stored(listed.drop("n").join(words, ["lang", "word"]).select("shard", "at", "id"), "shard-words")
-
-    places = shards.select("shard", "places").groupBy("shard")
-    pairs = stored(places.cogroup(in_shard.groupBy("shard")).applyInArrow(_pairs, "shard bigint, w1 bigint, w2 bigint, n bigint"), "pairs")
-    two = stored(_frequent(pairs, ["w1", "w2"], least), "frequent-pairs")
-    known = pairs.join(two, ["w1", "w2"], "left_semi").select("shard", F.lit(None).cast("bigint").alias("at"), F.col("w1").alias("id"), F.col("w2").alias("next"))
-    known = known.unionByName(in_shard.withColumn("next", F.lit(None).cast("bigint")))
-    longer = places.cogroup(known.groupBy("shard")).applyInArrow(_longer, "w1 bigint, w2 bigint, w3 bigint, w4 bigint, n bigint")
+    frequent = listed.groupBy("lang", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    words = stored(number_within_groups(frequent.withColumn("_all", F.lit(0)), "_all", F.struct("lang", "word"), "id").drop("_all"), "words")
+
+    in_shard = listed.drop("n").join(words, ["lang", "word"]).select(F.col("shard").alias("of"), "at", "id")
+    coded = stored(shards.select("shard", "places").groupBy("shard").cogroup(in_shard.groupBy("of")).applyInArrow(_coded, "shard bigint, text binary, ids binary"), "coded")
+    buckets = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS
+    pairs = coded.mapInArrow(_pairs(buckets), "bucket bigint, shard bigint, pairs binary, counts binary")
+    added = stored(pairs.groupBy("bucket").applyInArrow(_frequent_pairs(least), "shard bigint, pairs binary, totals array<bigint>"), "pairs")
+    rows = "w1 bigint, w2 bigint, w3 bigint, w4 bigint, n bigint"
+    two = added.filter("shard IS NULL").select("pairs", "totals").mapInArrow(_pair_rows, rows)
+    own = added.filter("shard IS NOT NULL").select("shard", "pairs").groupBy("shard")
+    longer = coded.groupBy("shard").cogroup(own).applyInArrow(_longer, rows).groupBy(*_WORD_COLUMNS).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 
     none = F.lit(0).cast("bigint")
-    phrases = words.select(F.col("id").alias("w1"), none.alias("w2"), none.alias("w3"), none.alias("w4"), "n").unionByName(
-        two.select("w1", "w2", none.alias("w3"), none.alias("w4"), "n")).unionByName(_frequent(longer, _WORD_COLUMNS, least))
-    return sizes, words, stored(phrases, "phrases")
+    one = words.select(F.col("id").alias("w1"), none.alias("w2"), none.alias("w3"), none.alias("w4"), "n")
+    return sizes, words, stored(one.unionByName(two).unionByName(longer), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = MIN_COUNT, top: int = TOP) -> DataFrame:

@@ -236,7 +236,7 @@ def event_ids(log: DataFrame) -> DataFrame:
     return core.select("repo", "file_path", "commit_sha", _event_id_column().alias("event_id")).distinct()
 
 
-def _version_order(ts: str, commit: str) -> Column:
+def version_order(ts: str, commit: str) -> Column:
     return F.struct(F.col(ts).isNotNull(), F.coalesce(F.col(ts), F.lit(0).cast("timestamp")), F.coalesce(F.col(commit), F.lit("")))
 
 
@@ -250,8 +250,8 @@ def commit_id_diff(log: DataFrame) -> DataFrame:
         versions.groupBy("repo", "file_path")
         .agg(
             F.count(F.lit(1)).alias("n_versions"),
-            F.min_by("commit_sha", _version_order("version_ts", "commit_sha")).alias("before_commit"),
-            F.max_by("commit_sha", _version_order("version_ts", "commit_sha")).alias("after_commit"),
+            F.min_by("commit_sha", version_order("version_ts", "commit_sha")).alias("before_commit"),
+            F.max_by("commit_sha", version_order("version_ts", "commit_sha")).alias("after_commit"),
         )
         .filter(F.col("n_versions") >= 2)
     )
@@ -279,7 +279,7 @@ def file_versions(core: DataFrame) -> DataFrame:
     versions = core.groupBy("repo", "file_path", "commit_sha").agg(
         F.min("event_ts").alias("version_ts"), F.max(F.col("topic") == E.TOPIC_METADATA).alias("has_metadata")
     )
-    newest_first = Window.partitionBy("repo", "file_path").orderBy(_version_order("version_ts", "commit_sha").desc())
+    newest_first = Window.partitionBy("repo", "file_path").orderBy(version_order("version_ts", "commit_sha").desc())
     return versions.select("repo", "file_path", "commit_sha", "has_metadata", (F.row_number().over(newest_first) - 1).alias("age"))
 
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from codeloom.operators import store as S
 from codeloom.operators import event_log as L
-from codeloom.streaming import graph_stream, log_stream, metadata_stream
+from codeloom.streaming import graph_stream, late_metadata, log_stream, metadata_stream, sessions
 from codeloom.streaming.sources import read_log_segments
 
 T0 = dt.datetime(2026, 1, 1)
@@ -103,3 +103,54 @@ def test_first_copies_for_any_order_of_arrival(spark):
         stream.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start().awaitTermination()
         assert {r.log_offset for r in sink.result().collect()} == ({3} if day > 2 else {0})
     assert {(r.msg_key, r.log_partition, r.log_offset) for r in sink.result().collect()} == {(None, 0, 0), ("", 0, 0), ("k", 0, 0)}
+
+
+def _event(topic, path, day, offset, hours=0, commit="c", repo="r", event_hours=0):
+    when = (T0 + dt.timedelta(days=day, hours=event_hours)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    sha = "null" if commit is None else f'"{commit}"'
+    value = f'{{"repo":"{repo}","file_path":"{path}","commit_sha":{sha},"element_id":"n{offset}","event_time":"{when}"}}'
+    return (topic, path, value, 0, offset, T0 + dt.timedelta(days=day, hours=hours))
+
+
+def _run(stream, sink, root, mode):
+    stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start().awaitTermination()
+
+
+def test_late_records_join_sessions(spark):
+    root = tempfile.mkdtemp(prefix="sessions-")
+    log_dir = os.path.join(root, "log")
+    os.makedirs(log_dir)
+    sink = sessions.ActivitySink(spark, root)
+    _segment(log_dir, "seg-0.parquet", [
+        _event("cpg.nodes", "a.py", 0, 1), _event("cpg.nodes", "b.py", 0, 2, event_hours=23), _event("cpg.nodes", "a.py", 2, 3, event_hours=10),
+        _event("cpg.nodes", "a.py", 0, 4, repo="q"), _event("cpg.nodes", "a.py", 1, 5, repo="q"), ("cpg.nodes", None, "not json", 0, 6, T0)])
+    _run(sessions.daily_activity(read_log_segments(spark, log_dir, 1)), sink, root, "update")
+    read = lambda: sorted((r.repo, (r.session_start - T0).total_seconds() / 3600, (r.session_end - T0).total_seconds() / 3600, r.records, r.files) for r in sink.result().collect())
+    assert read() == [("q", 0, 0, 1, 1), ("q", 24, 24, 1, 1), ("r", 0, 23, 2, 2), ("r", 58, 58, 1, 1)]  # exactly a day apart is a pause
+    _segment(log_dir, "seg-1.parquet", [_event("cpg.nodes", "c.py", 1, 7, event_hours=16), _event("cpg.nodes", "c.py", 1, 8, event_hours=12)])
+    _run(sessions.daily_activity(read_log_segments(spark, log_dir, 1)), sink, root, "update")
+    assert read() == [("q", 0, 0, 1, 1), ("q", 24, 24, 1, 1), ("r", 0, 58, 5, 3)]
+
+
+def test_metadata_that_comes_too_late(spark):
+    root = tempfile.mkdtemp(prefix="late-")
+    log_dir = os.path.join(root, "log")
+    os.makedirs(log_dir)
+    sink = late_metadata.LateVersionsSink(spark, root)
+    node, meta = "cpg.nodes", "source.metadata"
+    first = [
+        _event(node, "ok.py", 0, 1), _event(meta, "ok.py", 0, 2, 1), _event(node, "none.py", 0, 3), _event(node, "none.py", 0, 4, 0.5), _event(node, "null.py", 0, 5, commit=None),
+        _event(meta, "null.py", 0, 6, commit=None), _event(meta, "before.py", 0, 7), _event(meta, "other.py", 0, 8, commit="d"), _event(node, "other.py", 0, 9)]
+    second = [_event(meta, "none.py", 1, 10), _event(node, "ok.py", 1, 11), _event(node, "before.py", 1, 12), _event(node, "due.py", 1, 13, 1), _event("cpg.debug", "x", 1, 14, 1.5)]
+
+    def read():
+        stream = lambda: read_log_segments(spark, log_dir, 1)
+        _run(late_metadata.late_versions(stream(), stream()), sink, root, "append")
+        return {(r.file_path, r.nodes_at) for r in sink.result().collect()}
+
+    _segment(log_dir, "seg-0.parquet", first)
+    assert read() == set()  # no hour is over yet
+    _segment(log_dir, "seg-1.parquet", second)
+    assert read() == {("none.py", T0), ("other.py", T0)}
+    _segment(log_dir, "seg-2.parquet", [_event("parser.errors", "x.py", 1, 15, 2.1)])  # the log goes on without nodes
+    assert read() == {("none.py", T0), ("other.py", T0), ("due.py", T0 + dt.timedelta(days=1, hours=1))}

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are encoded in batches of about so many bytes.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 6_000_000
 #: Words remembered by a worker, about 150 bytes each; longer words are not remembered.
 REMEMBERED, LONGEST = 200_000, 40
 #: Words encoded as one line.
@@ -32,8 +32,9 @@ def _gather(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray, which:
     """Offsets and values of the runs `which`, one after another."""
     sizes = lengths[which]
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    at = np.repeat(starts[which] - offsets[:-1], sizes)
-    at += np.arange(len(at))
+    small = np.int32 if max(len(values), int(offsets[-1])) < 2**31 else np.int64
+    at = np.repeat((starts[which] - offsets[:-1]).astype(small), sizes)
+    at += np.arange(len(at), dtype=small)
     return offsets, values[at]
 
 
@@ -152,5 +153,7 @@ def encoded(texts: pa.Array, tokenizer: str, end_id: int) -> Iterator[tuple[int,
         stop = max(start + 1, int(np.searchsorted(sizes, before + BATCH_BYTES)))
         offsets, ids = _loaded[tokenizer](texts[start:stop])
         ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+        # Arrow keeps freed memory for itself, which adds up over the workers of an executor.
+        pa.default_memory_pool().release_unused()
         yield start, offsets + np.arange(len(offsets)), ids
         start = stop

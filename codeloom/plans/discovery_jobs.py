@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codeloom.operators import code_quality as Q
 from codeloom.operators import discovery as D
 from codeloom.operators import imports as I
 from codeloom.session import read_table
@@ -69,3 +70,23 @@ def import_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_calls_across_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls of imported functions and classes, with the files that define them."""
     return I.calls_across_files(read_table(spark, tables_dir, "checkout_files"), _repos(spark, tables_dir))
+
+
+def tests_to_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The test files that import each file of a checkout, directly or not."""
+    return I.tests_to_run(read_table(spark, tables_dir, "checkout_files"), _repos(spark, tables_dir))
+
+
+def function_complexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branching complexity and calls of each function."""
+    return Q.function_complexity(read_table(spark, tables_dir, "checkout_files"), _repos(spark, tables_dir))
+
+
+def copied_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Functions and blocks that several files hold, at their largest extent."""
+    return Q.copied_code(read_table(spark, tables_dir, "checkout_files"), _repos(spark, tables_dir))
+
+
+def unused_definitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Functions and classes that nothing in their repository uses."""
+    return Q.unused_definitions(read_table(spark, tables_dir, "checkout_files"), _repos(spark, tables_dir))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codeloom.operators import element_counts as C
 from codeloom.operators import event_log as L
+from codeloom.operators import history as H
 from codeloom.session import new_work_dir, read_table
 
 
@@ -99,3 +101,30 @@ def repo_metrics_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Functions that each file's latest commit changed, and those that call them."""
     return L.change_impact(_log(spark, tables_dir))
+
+
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def graph_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Between which commits each node and edge held, as written to `store` (a new folder).
+    `graph_at` reads the graph as of a commit from there."""
+    store = store or new_work_dir(spark, "history")
+    versions, history = H.graph_history(_log(spark, tables_dir))
+    _written(spark, versions, f"{store}/versions")
+    return _written(spark, history, f"{store}/elements").drop("from_number", "to_number")
+
+
+def graph_at(spark: SparkSession, store: str, commit_sha: str) -> DataFrame:
+    """The ids of nodes and edges that each file published at `commit_sha` held then."""
+    versions, history = (spark.read.parquet(f"{store}/{name}") for name in ("versions", "elements"))
+    return H.graph_as_of(versions, history, versions.filter(versions.commit_sha == commit_sha))
+
+
+def element_counts_by_level(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Distinct graph elements published for each repository, folder and day and all coarser levels,
+    from the summaries stored at `store`."""
+    summaries = _written(spark, C.element_summaries(_log(spark, tables_dir)), store or new_work_dir(spark, "element-summaries"))
+    return C.element_counts(summaries)

@@ -409,7 +409,8 @@ def approx_top_callees(log: DataFrame, k: int = 20, counters: int = 4000) -> Dat
     calls = parse_records(log).filter(
         (F.col("topic") == E.TOPIC_EDGES) & E.is_json_object() & (E.json_str("$.edge_type") == "CALLS") & E.json_str("$.properties.callee").isNotNull()
     ).select(E.json_str("$.properties.callee").alias("callee"))
-    sketches = calls.mapInPandas(_misra_gries(counters), "callee string, n long, is_total boolean")
+    # Stored, since the total and the names are read apart: the log itself is read once.
+    sketches = cut_lineage(calls.mapInPandas(_misra_gries(counters), "callee string, n long, is_total boolean"))
     merged = sketches.filter(~F.col("is_total")).groupBy("callee").agg(F.sum("n").alias("n"))
     # Exactly one row (a global aggregate), so broadcasting it is bounded.
     total = sketches.filter(F.col("is_total")).agg(F.sum("n").alias("m")).withColumn("_k", F.lit(1))

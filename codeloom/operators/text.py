@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.functions import hashing as H
+from codeloom.session import cut_lineage
 
 SIMPLE_LINE_BREAK = r"\r\n|\r|\n"
 
@@ -59,36 +60,36 @@ def near_duplicate_files(sources: DataFrame, threshold: float = 0.9, bands: int
         F.array_sort(F.collect_list("h")).alias("hs")
     ).filter(F.size("hs") >= min_lines).withColumn("set_key", F.sha1(F.array_join(F.col("hs").cast("array<string>"), ",")))
 
-    groups = sets.groupBy("set_key").agg(F.min("file_id").alias("rep"), F.collect_list("file_id").alias("members"))
-    reps = sets.join(groups.select(F.col("rep").alias("file_id")), "file_id", "left_semi")
+    # One row for each distinct set from here on, however many files have it.
+    sets = cut_lineage(sets)
+    members = sets.select("set_key", "file_id")
+    distinct = cut_lineage(sets.groupBy("set_key").agg(F.any_value("hs").alias("hs")))
 
     k = bands * rows_per_band
-    sig = reps.select(
-        "file_id", "hs",
+    sig = distinct.select(
+        "set_key",
         F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.array_min(F.transform("hs", lambda h: F.xxhash64(h, i)))).alias("mh"),
     )
     banded = sig.select(
-        "file_id",
+        "set_key",
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                                  lambda b: F.xxhash64(b, F.slice("mh", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"),
     )
     a, b = banded.alias("a"), banded.alias("b")
-    cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.file_id") < F.col("b.file_id"))).select(
-        F.col("a.file_id").alias("ra"), F.col("b.file_id").alias("rb")
+    cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.set_key") < F.col("b.set_key"))).select(
+        F.col("a.set_key").alias("ra"), F.col("b.set_key").alias("rb")
     ).distinct()
-    hs = reps.select("file_id", "hs")
-    scored = cand.join(hs.select(F.col("file_id").alias("ra"), F.col("hs").alias("ha")), "ra").join(
-        hs.select(F.col("file_id").alias("rb"), F.col("hs").alias("hb")), "rb"
+    scored = cand.join(distinct.select(F.col("set_key").alias("ra"), F.col("hs").alias("ha")), "ra").join(
+        distinct.select(F.col("set_key").alias("rb"), F.col("hs").alias("hb")), "rb"
     ).withColumn("inter", F.size(F.array_intersect("ha", "hb"))).withColumn(
         "similarity", F.col("inter") / (F.size("ha") + F.size("hb") - F.col("inter"))
     ).filter(F.col("similarity") >= threshold).select("ra", "rb", "similarity")
 
-    members = groups.select(F.col("rep"), F.explode("members").alias("file_id"))
-    cross = scored.join(members.select(F.col("rep").alias("ra"), F.col("file_id").alias("fa")), "ra").join(
-        members.select(F.col("rep").alias("rb"), F.col("file_id").alias("fb")), "rb"
+    cross = scored.join(members.select(F.col("set_key").alias("ra"), F.col("file_id").alias("fa")), "ra").join(
+        members.select(F.col("set_key").alias("rb"), F.col("file_id").alias("fb")), "rb"
     ).select(F.least("fa", "fb").alias("file_a"), F.greatest("fa", "fb").alias("file_b"), "similarity")
     m1, m2 = members.alias("m1"), members.alias("m2")
-    same = m1.join(m2, (F.col("m1.rep") == F.col("m2.rep")) & (F.col("m1.file_id") < F.col("m2.file_id"))).select(
+    same = m1.join(m2, (F.col("m1.set_key") == F.col("m2.set_key")) & (F.col("m1.file_id") < F.col("m2.file_id"))).select(
         F.col("m1.file_id").alias("file_a"), F.col("m2.file_id").alias("file_b"), F.lit(1.0).alias("similarity")
     )
     return cross.unionByName(same)

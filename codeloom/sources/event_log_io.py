@@ -32,12 +32,15 @@ def broker_records(log: DataFrame) -> DataFrame:
     )
 
 
-def send_to_broker(log: DataFrame, bootstrap_servers: str, **extra_options: str) -> None:
+def broker_options(bootstrap_servers: str, **producer: str) -> dict[str, str]:
+    """Options of Spark's Kafka writer; `producer` adds or replaces settings of the producer, with
+    underscores for dots."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, **BROKER_OPTIONS, **{f"kafka.{name.replace('_', '.')}": value for name, value in producer.items()}}
+
+
+def send_to_broker(log: DataFrame, bootstrap_servers: str, **producer: str) -> None:
     """Publish records to their topics; each task's producer waits for all replicas."""
-    writer = broker_records(log).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-    for key, value in {**BROKER_OPTIONS, **{f"kafka.{k}": v for k, v in extra_options.items()}}.items():
-        writer = writer.option(key, value)
-    writer.save()
+    broker_records(log).write.format("kafka").options(**broker_options(bootstrap_servers, **producer)).save()
 
 
 def console_lines(lines: DataFrame, n: int = 20) -> None:

@@ -32,6 +32,8 @@ SLACK = 1e-6
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    # Squares of very small or large components would leave the range of doubles.
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 

@@ -22,9 +22,8 @@ TOLERANCE = 1e-6
 
 
 def word_count(text: Column) -> Column:
-    """Blank-separated words, the weight of a document in tokens; null and empty texts have none."""
-    text = F.trim(F.coalesce(text, F.lit("")))
-    return F.when(text == "", 0).otherwise(F.char_length(text) - F.char_length(F.replace(text, F.lit(" "), F.lit(""))) + 1).cast("bigint")
+    """Words between white space, the weight of a document in tokens; null and empty texts have none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("bigint")
 
 
 def topic_of(text: Column) -> Column:
@@ -70,6 +69,19 @@ def rake(cells: DataFrame, targets: DataFrame | None = None, evenness: float = E
     return fitted.select(*cells.columns, "weight")
 
 
+def _rated(docs: DataFrame, targets: DataFrame | None, seed: int) -> DataFrame:
+    """The rows of `docs`, each in the struct `row`, with the columns that mix_sources adds."""
+    row = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
+    keys = [F.coalesce(F.col(f"row.{name}").cast("string"), F.lit("(none)")).alias(name) for name in ("source", "lang")]
+    marked = row.select("row", *keys, topic_of(F.coalesce("row.text", F.lit(""))).alias("topic"), word_count(F.col("row.text")).alias("_tokens"))
+    cells = stored(marked.groupBy(*DIMENSIONS).agg(F.sum("_tokens").alias("tokens")), "cells")
+    rates = stored(rake(cells, targets).select(*DIMENSIONS, F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0).alias("rate")), "rates")
+    draw = F.shiftrightunsigned(F.xxhash64(F.col("row.doc_id"), F.lit(seed)), 11) / float(1 << 53)
+    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")
+    rated = marked.join(rates, list(DIMENSIONS), "left").withColumn("rate", F.when(F.col("_tokens") > 0, F.col("rate")).otherwise(0.0)).withColumn("_copies", copies.cast("int"))
+    return rated.select("row", F.col("topic").alias("_topic"), "_tokens", F.least("rate", F.lit(1.0)).alias("_probability"), (F.col("_copies") > 0).alias("_taken"), "_copies")
+
+
 def mix_sources(docs: DataFrame, targets: DataFrame | None = None, seed: int = 17) -> DataFrame:
     """All rows and columns of `docs` with _topic, _tokens, _probability, _taken and _copies.
 
@@ -77,26 +89,17 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, seed: int = 1
     with the probability of the rest, so the copies have the target shares of tokens.
     `_probability` is that of at least one copy. The draw is a hash of the document's id, the
     same in every run; repeated ids get equal numbers of copies. Null sources and languages count
-    as values of their own, and documents without words weigh nothing and are left.
+    as values of their own, and documents without words weigh nothing and are left. Columns of
+    `docs` that are named like the added ones give way to them.
     """
-    keys = [F.coalesce(F.col(name).cast("string"), F.lit("(none)")).alias(f"_{name}") for name in ("source", "lang")]
-    marked = docs.select("*", *keys, topic_of(F.coalesce("text", F.lit(""))).alias("_topic"), word_count(F.col("text")).alias("_tokens"))
-    cells = stored(
-        marked.groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), F.col("_topic").alias("topic")).agg(F.sum("_tokens").alias("tokens")),
-        "cells",
-    )
-    rates = rake(cells, targets).select(
-        F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").alias("_topic"),
-        F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0).alias("_rate"),
-    )
-    rates = stored(rates, "rates")
-    draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 11) / float(1 << 53)
-    rate = F.when(F.col("_tokens") > 0, F.col("_rate")).otherwise(0.0)
-    copies = F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("int")
-    rated = marked.join(rates, ["_source", "_lang", "_topic"], "left").withColumn("_rate", rate)
-    return rated.withColumn("_copies", copies.cast("int")).select(
-        *docs.columns, "_topic", "_tokens", F.least("_rate", F.lit(1.0)).alias("_probability"), (F.col("_copies") > 0).alias("_taken"), "_copies"
-    )
+    rated = _rated(docs, targets, seed)
+    added = rated.columns[1:]
+    return rated.select(*[F.col(f"row.`{name}`") for name in docs.columns if name not in added], *added)
+
+
+def mixture(docs: DataFrame, targets: DataFrame | None = None, seed: int = 17) -> DataFrame:
+    """The documents themselves, with all their columns, each as often as mix_sources says."""
+    return _rated(docs, targets, seed).select("row", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,10 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from codeloom.llm.exact_dedup import without_copies, without_rejected
-from codeloom.llm.mixing import mix_sources
+from codeloom.llm.mixing import mixture
 from codeloom.llm.near_dedup import near_duplicates
 from codeloom.llm.packing import pack_documents
 from codeloom.llm.quality import quality_scores
@@ -38,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in such numbers of copies that sources, languages and topics have their target
     shares of tokens."""
-    return mix_sources(docs).select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")
+    return mixture(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

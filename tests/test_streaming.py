@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 
 from codeloom.operators import store as S
 from codeloom.operators import event_log as L
-from codeloom.streaming import graph_stream, late_metadata, log_stream, metadata_stream, sessions
-from codeloom.streaming.sources import read_log_segments
+from codeloom.streaming import document_sink, graph_stream, late_metadata, log_stream, metadata_stream, sessions
+from codeloom.streaming.sources import read_log_segments, skip_present
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -154,3 +154,38 @@ def test_metadata_that_comes_too_late(spark):
     assert read() == {("none.py", T0), ("other.py", T0)}
     _segment(log_dir, "seg-2.parquet", [_event("parser.errors", "x.py", 1, 15, 2.1)])  # the log goes on without nodes
     assert read() == {("none.py", T0), ("other.py", T0), ("due.py", T0 + dt.timedelta(days=1, hours=1))}
+
+
+def test_documents_for_an_outside_store(spark):
+    root = tempfile.mkdtemp(prefix="documents-")
+    log_dir = os.path.join(root, "log")
+    os.makedirs(log_dir)
+    _segment(log_dir, "seg-0.parquet", [_meta("a.py", "c2", "2026-01-03T00:00:00Z", 30, 1), _meta("a.py", "c1", "2026-01-02T00:00:00Z", 20, 2), _meta("b.py", "c1", "2026-01-02T00:00:00Z", 7, 3)])
+    sink = document_sink.DocumentStoreSink({"path": os.path.join(root, "documents")}, format="json")  # stands in for the connector
+    _run(read_log_segments(spark, log_dir), sink, root, "append")
+    stored = spark.read.json(os.path.join(root, "documents"))
+    assert {(r.file_path, r.commit_sha, r.file_size_bytes) for r in stored.collect()} == {("a.py", "c2", 30), ("b.py", "c1", 7)}
+    assert sink.options["idFieldList"] == "repo,file_path" and document_sink.DocumentStoreSink({}).format == "mongodb"
+    printed = document_sink.print_records(read_log_segments(spark, log_dir), os.path.join(root, "printed"))
+    printed.awaitTermination()
+    assert "Console" in printed.lastProgress["sink"]["description"] and sum(p["numInputRows"] for p in printed.recentProgress) == 3
+
+
+def test_a_new_stream_can_start_after_what_is_present(spark):
+    root = tempfile.mkdtemp(prefix="latest-")
+    log_dir, checkpoint = os.path.join(root, "log"), os.path.join(root, "ck")
+    os.makedirs(log_dir)
+    seen = []
+    for k in range(3):
+        if k < 2:
+            skip_present(read_log_segments(spark, log_dir), checkpoint)  # at a restart it does nothing
+        _segment(log_dir, f"seg-{k}.parquet", [_meta(f"{k}.py", "c", "2026-01-01T00:00:00Z", 1, k)])
+        if k == 0:
+            skip_present(read_log_segments(spark, log_dir), os.path.join(root, "late"))
+        if k == 1:
+            _run(read_log_segments(spark, log_dir), lambda batch, _: seen.extend(r.msg_key for r in batch.collect()), root, "append")
+    assert sorted(seen) == ["0.py", "1.py"]
+    late = []
+    stream = read_log_segments(spark, log_dir).writeStream.foreachBatch(lambda batch, _: late.extend(r.msg_key for r in batch.collect()))
+    stream.option("checkpointLocation", os.path.join(root, "late")).trigger(availableNow=True).start().awaitTermination()
+    assert sorted(late) == ["1.py", "2.py"]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from codeloom.functions import hashing as H
 from codeloom.functions import paths as P
-from codeloom.operators.syntax_walk import FACT_SCHEMA_DDL, fact_batches
+from codeloom.operators.syntax_walk import FACT_SCHEMA_DDL, HASHED, fact_batches
 from codeloom.session import cut_lineage
 
 #: Source text for one parsing task.
@@ -37,6 +37,13 @@ def _empty_props() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
+def _fingerprint(shown: Column) -> tuple[Column, Column]:
+    """Key and value of a node's property: `fingerprint` holds its structural text, `fingerprint_sha1`
+    the hash of a long one."""
+    hashed = F.startswith(shown, F.lit(HASHED))
+    return F.when(hashed, "fingerprint_sha1").otherwise("fingerprint"), F.when(hashed, F.substring(shown, len(HASHED) + 1, 40)).otherwise(shown)
+
+
 def read_sources(sources: DataFrame, repos: DataFrame) -> DataFrame:
     """Source rows in one readable form: repository-relative path, LF line ends, a status."""
     roots = repos.select(F.col("repo_name").alias("repo"), "root_path")
@@ -105,8 +112,7 @@ class CodeGraph:
     # ------------------------------------------------------------ nodes
     def _syntax_nodes(self) -> DataFrame:
         props = F.map_concat(
-            F.create_map(F.lit("node_type"), F.col("kind"), F.lit("line_text"), F.col("line_text"),
-                         F.lit("fingerprint"), F.col("fingerprint")),
+            F.create_map(F.lit("node_type"), F.col("kind"), F.lit("line_text"), F.col("line_text"), *_fingerprint(F.col("fingerprint"))),
             F.when(F.col("role").isNotNull(), F.create_map(F.lit("role"), F.col("role"))).otherwise(_empty_props()),
             F.when(F.col("arg").isNotNull(), F.create_map(F.lit("arg"), F.col("arg"))).otherwise(_empty_props()),
         )
@@ -139,7 +145,7 @@ class CodeGraph:
         unresolved = self._calls.filter(F.col("resolved_id").isNull())
         props = F.create_map(
             F.lit("node_type"), F.lit("Constant"), F.lit("line_text"), F.lit(""),
-            F.lit("fingerprint"), F.col("placeholder_fingerprint"), F.lit("role"), F.lit("external_symbol"),
+            *_fingerprint(F.col("placeholder_fingerprint")), F.lit("role"), F.lit("external_symbol"),
         )
         span = F.struct(*[F.lit(None).cast("int").alias(c) for c in ["lineno", "col_offset", "end_lineno", "end_col_offset"]])
         return unresolved.select(
@@ -174,15 +180,19 @@ class CodeGraph:
         props = F.create_map(F.lit("name"), F.col("name"), F.lit("role"), F.lit("definition"))
         return self._edge(df, F.lit("DFG"), props, H.canonical_properties_json(props))
 
-    def def_use_edges(self) -> DataFrame:
+    @cached_property
+    def _uses(self) -> DataFrame:
+        """Each read of a name with what it is bound to; stored, since edges and metrics need it."""
         reads = self._f("read").select("file_id", "seq", "scope_path", F.col("name").alias("key"), F.lit(0).alias("lookup_kind"),
                                        F.col("element_id").alias("reader_id"), "name")
         found = self._latest_binding(reads.drop("reader_id", "name"), F.array("name"))
-        df = reads.join(found, ["file_id", "seq"]).select(
+        return cut_lineage(reads.join(found, ["file_id", "seq"]).select(
             "file_id", "seq", F.col("target_id").alias("source_id"), F.col("reader_id").alias("target_id"), "name"
-        )
+        ))
+
+    def def_use_edges(self) -> DataFrame:
         props = F.create_map(F.lit("name"), F.col("name"))
-        return self._edge(df, F.lit("DFG"), props, H.canonical_properties_json(props))
+        return self._edge(self._uses, F.lit("DFG"), props, H.canonical_properties_json(props))
 
     def call_edges(self) -> DataFrame:
         calls = self._calls.select(
@@ -211,26 +221,25 @@ class CodeGraph:
 
     def graph_metrics(self) -> DataFrame:
         """Per parsed file: node events and AST, CFG, DFG and call edge events (duplicates included)."""
-        node_counts = self.node_events().groupBy("file_id").agg(F.count(F.lit(1)).alias("ast_node_count"))
-        t = F.col("edge_type")
-        edge_counts = self.edge_events().groupBy("file_id").agg(
-            F.count_if(t == "AST_CHILD").alias("ast_edge_count"),
-            F.count_if(t.startswith("CFG_")).alias("cfg_edge_count"),
-            F.count_if(t == "DFG").alias("dfg_edge_count"),
-            F.count_if(t == "CALLS").alias("call_edge_count"),
-        )
-        parsed = self.facts.filter(F.col("fact") == "node").select("file_id").distinct()
-        counts = ["ast_edge_count", "cfg_edge_count", "dfg_edge_count", "call_edge_count"]
-        return parsed.join(node_counts, "file_id", "left").join(edge_counts, "file_id", "left").select(
-            "file_id", F.coalesce("ast_node_count", F.lit(0)).alias("ast_node_count"),
-            *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
-        )
+        fact = F.col("fact")
+        counts = self.facts.groupBy("file_id").agg(
+            F.count_if(fact == "node").alias("nodes"), F.count_if(fact == "ast").alias("ast_edge_count"),
+            # A statement is linked to the one before it, which the first of a block lacks.
+            F.count_if((fact == "stmt") & (F.col("block_pos") > 0)).alias("cfg_edge_count"), F.count_if(fact == "def").alias("definitions"),
+        ).filter("nodes > 0")
+        uses = self._uses.groupBy("file_id").agg(F.count(F.lit(1)).alias("uses"))
+        calls = self._calls.groupBy("file_id").agg(F.count(F.lit(1)).alias("calls"), F.count_if(F.col("resolved_id").isNull()).alias("placeholders"))
+        joined = counts.join(uses, "file_id", "left").join(calls, "file_id", "left").fillna(0)
+        return joined.select(
+            "file_id", (F.col("nodes") + F.col("placeholders")).alias("ast_node_count"), "ast_edge_count", "cfg_edge_count",
+            (F.col("definitions") + F.col("uses")).alias("dfg_edge_count"), F.col("calls").alias("call_edge_count"))
 
     def declaration_counts(self) -> DataFrame:
         """Per parsed file: class definitions, function definitions (async, nested and methods
         included) and import statements."""
         k = F.col("kind")
-        return syntax_facts(self.read, "declarations").filter("fact IN ('file', 'declaration')").groupBy("file_id").agg(
+        parsed = self._f("node") if "facts" in self.__dict__ else syntax_facts(self.read, "declarations").filter("fact IN ('file', 'declaration')")
+        return parsed.groupBy("file_id").agg(
             F.count_if(k == "ClassDef").alias("class_count"),
             F.count_if(k.isin("FunctionDef", "AsyncFunctionDef")).alias("function_count"),
             F.count_if(k.isin("Import", "ImportFrom")).alias("import_count"),

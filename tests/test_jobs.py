@@ -95,3 +95,9 @@ def test_summaries_and_totals_follow_from_the_graph(spark, sf_dir):
 def test_every_file_has_a_shape(spark, sf_dir):
     clusters = pipeline_jobs.file_shape_clusters(spark, sf_dir).collect()
     assert len({(r.repo, r.file_path) for r in clusters}) == len(clusters) > 0
+
+
+def test_long_fingerprints_are_told_from_short_ones(spark):
+    files = spark.createDataFrame([(1, "r", "c", "a.py", "x = [" + "1, " * 500 + "]\n")], "file_id bigint, repo string, commit_sha string, file_path string, text string")
+    kinds = {r.kind: r.properties for r in CodeGraph(files).node_events().collect()}
+    assert kinds["Name"]["fingerprint"].startswith("Name(") and "fingerprint" not in kinds["List"] and len(kinds["List"]["fingerprint_sha1"]) == 40

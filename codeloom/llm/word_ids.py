@@ -8,7 +8,6 @@ as they are is tried out on the loaded tokenizer; one that allows none gets whol
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 
@@ -17,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are encoded in batches of about so many bytes.
-BATCH_BYTES = 6_000_000
+BATCH_BYTES = 4_000_000
 #: Words remembered by a worker, about 150 bytes each; longer words are not remembered.
-REMEMBERED, LONGEST = 200_000, 40
+REMEMBERED, LONGEST = 120_000, 40
 #: Words encoded as one line.
 LINE_WORDS = 100
 
@@ -53,9 +52,6 @@ class WordIds:
             self.ends[i] = bool(suffix) and token.endswith(suffix)
         lower = pc.ascii_lower(_PROBE).as_py()
         self.by_word = self._whole([_PROBE])[0] == [i for ids in self._whole(lower.split()) for i in ids]
-        # Lower-case ASCII words need no normalizer, and white space is all that parts them.
-        plain = json.loads(self.tokenizer.to_str()) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}
-        self.plain = Tokenizer.from_str(json.dumps(plain))
         self._forget()
 
     def _forget(self) -> None:
@@ -67,25 +63,23 @@ class WordIds:
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Lengths and ids of distinct words."""
-        groups: tuple[list[int], list[int], list[int]] = ([], [], [])
-        for at, word in enumerate(words):
-            groups[0 if word.isalpha() and word.isascii() else 1 if word.isalpha() else 2].append(at)
+        letters = [at for at, word in enumerate(words) if word.isalpha()]
+        single = [at for at, word in enumerate(words) if not word.isalpha()]
+        lines = [letters[at : at + LINE_WORDS] for at in range(0, len(letters), LINE_WORDS)]
         order, lengths, ids = [], [], []
-        for tokenizer, group in ((self.plain, groups[0]), (self.tokenizer, groups[1])):
-            lines = [group[at : at + LINE_WORDS] for at in range(0, len(group), LINE_WORDS)]
-            for line, found in zip(lines, tokenizer.encode_batch_fast([" ".join([words[k] for k in line]) for line in lines], add_special_tokens=False)):
-                line_ids = np.array(found.ids, np.uint32)
-                ends = np.flatnonzero(self.ends[line_ids])
-                if len(ends) != len(line):  # some letter counts as none here
-                    groups[2].extend(line)
-                    continue
-                order += line
-                lengths.append(np.diff(ends, prepend=-1))
-                ids.append(line_ids)
-        for found in self._whole([words[k] for k in groups[2]]):
+        for line, found in zip(lines, self._whole([" ".join([words[k] for k in line]) for line in lines])):
+            line_ids = np.array(found, np.uint32)
+            ends = np.flatnonzero(self.ends[line_ids])
+            if len(ends) != len(line):  # some letter counts as none here
+                single += line
+                continue
+            order += line
+            lengths.append(np.diff(ends, prepend=-1))
+            ids.append(line_ids)
+        for found in self._whole([words[k] for k in single]):
             lengths.append(np.array([len(found)]))
             ids.append(np.array(found, np.uint32))
-        order = np.array(order + groups[2], np.int64)
+        order = np.array(order + single, np.int64)
         sizes = np.concatenate([np.zeros(0, np.int64), *lengths])
         back = np.empty(len(order), np.int64)
         back[order] = np.arange(len(order))

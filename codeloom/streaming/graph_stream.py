@@ -65,9 +65,9 @@ class GraphStoreSink:
         ).withColumn("_attached", F.col("_source").isNotNull() & F.col("_target").isNotNull())
         # Edges that go on waiting are left where they are.
         moved = cut_lineage(flagged.filter("_new OR _attached").select(*columns, "_attached"))
-        self.edges.update(moved.filter("_attached").select(*columns), lambda stored, new: _merge_newest(stored, new, "edge_id", S.EDGE_FIELDS), batch_id)
+        self.edges.update(moved.filter("_attached").select(*columns), lambda stored, new: _merge_newest(stored, new, "edge_id", S.EDGE_FIELDS), batch_id, settled=True)
         self.pending.update(moved, lambda stored, new: stored.select(*columns).unionByName(new.filter("NOT _attached").select(*columns)).distinct().join(
-            new.filter("_attached").select("edge_id", "_order"), ["edge_id", "_order"], "left_anti"), batch_id)
+            new.filter("_attached").select("edge_id", "_order"), ["edge_id", "_order"], "left_anti"), batch_id, settled=True)
 
     def graph(self) -> DataFrame:
         """One row per stored id: entity, id, kind, repo, file_path, commit_sha, endpoints."""

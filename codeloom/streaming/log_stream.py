@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 from codeloom.operators import event_log as L
 from codeloom.sources.versioned_table import VersionedTable
 
-FIRST_COPIES_DDL = "copy_key string, topic string, msg_key string, value string, log_partition int, log_offset bigint, log_ts timestamp"
+FIRST_COPIES_DDL = "copy_key binary, topic string, msg_key string, value string, log_partition int, log_offset bigint, log_ts timestamp, batch_id bigint"
+PLACE = ["log_ts", "topic", "log_partition", "log_offset"]
 
 
 def copy_key() -> "F.Column":
     """Identity of a record's content: topic, key (null keys equal) and value, byte for byte."""
-    return F.sha2(F.concat_ws("\u0000", F.col("topic"), F.coalesce(F.concat(F.lit("k"), "msg_key"), F.lit("n")), F.col("value")), 256)
+    return F.unhex(F.sha2(F.concat_ws("\u0000", F.col("topic"), F.coalesce(F.concat(F.lit("k"), "msg_key"), F.lit("n")), F.col("value")), 256))
 
 
 def _first_copy() -> "F.Column":
     """The record that stands first in the log: by log_ts, then topic, log_partition, log_offset."""
-    place = ["log_ts", "topic", "log_partition", "log_offset"]
-    return F.min(F.struct(*place, *[c for c in L.LOG_COLUMNS if c not in place]))
+    return F.min(F.struct(*PLACE, *[c for c in L.LOG_COLUMNS if c not in PLACE]))
 
 
 def first_copies(log_stream: DataFrame) -> DataFrame:
-    """Streaming: the first copy of each record so far, given out again whenever an earlier one arrives.
+    """The first copy of each record. Of a stream: so far, given out again whenever an earlier one arrives.
 
-    Spark's state store keeps the first copy of every record, without a time limit, since copies can
-    be any time apart. Run it in update mode, and with the RocksDB state store for long logs.
+    On a stream, Spark's state store keeps the first copy of every record whole and without a time
+    limit, since copies can be any time apart. `DedupeSink` does without: it takes a stream as it is
+    and finds the first copies of each batch.
     """
     return log_stream.withColumn("copy_key", copy_key()).groupBy("copy_key").agg(_first_copy().alias("r")).select("r.*")
 
@@ -34,22 +35,33 @@ def first_copies(log_stream: DataFrame) -> DataFrame:
 class DedupeSink:
     """foreachBatch target holding the first copy of each record, whatever order they arrive in.
 
-    Takes the output of `first_copies` or the log itself. An earlier copy takes the place of a later
-    one. Only the buckets of the records that arrive are rewritten; retried batches are no-ops.
+    Takes the log itself or the output of `first_copies`. Each batch adds a folder with its first
+    copies, unless an earlier batch has an earlier one. To find out, only the keys and places of
+    stored records are read, and nothing stored is written again. A retried batch takes the place of
+    its first try.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, f"{root.rstrip('/')}/first", FIRST_COPIES_DDL, ["copy_key"])
+        self.spark, self.path = spark, f"{root.rstrip('/')}/first"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        def earliest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            first = stored.unionByName(new).groupBy("copy_key").agg(_first_copy().alias("r"))
-            return first.select("copy_key", *[f"r.{c}" for c in L.LOG_COLUMNS])
+    def _stored(self) -> DataFrame:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            return self.spark.createDataFrame([], FIRST_COPIES_DDL)
+        return self.spark.read.schema(FIRST_COPIES_DDL).parquet(self.path)
 
-        self.table.update(batch.select(copy_key().alias("copy_key"), *L.LOG_COLUMNS), earliest, batch_id)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        place = F.struct(*PLACE)
+        before = self._stored().filter(F.col("batch_id") != batch_id).groupBy("copy_key").agg(F.min(place).alias("_before"))
+        first = first_copies(batch).withColumn("copy_key", copy_key()).join(before, "copy_key", "left")
+        news = first.filter(F.col("_before").isNull() | (place < F.col("_before"))).drop("_before")
+        # Records of a time resemble each other, which makes the files smaller.
+        news.sortWithinPartitions(*PLACE).write.mode("overwrite").option("compression", "zstd").parquet(f"{self.path}/batch_id={batch_id}")
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("copy_key")
+        stored = self._stored()
+        first = stored.groupBy("copy_key").agg(F.min(F.struct(*PLACE, "batch_id")).alias("r")).select("copy_key", "r.batch_id")
+        return stored.join(first, ["copy_key", "batch_id"], "left_semi").select(*L.LOG_COLUMNS)
 
 
 def hourly_counts(log_stream: DataFrame, lateness: str = "30 days") -> DataFrame:

@@ -189,3 +189,17 @@ def test_a_new_stream_can_start_after_what_is_present(spark):
     stream = read_log_segments(spark, log_dir).writeStream.foreachBatch(lambda batch, _: late.extend(r.msg_key for r in batch.collect()))
     stream.option("checkpointLocation", os.path.join(root, "late")).trigger(availableNow=True).start().awaitTermination()
     assert sorted(late) == ["1.py", "2.py"]
+
+
+def test_dedupe_writes_each_record_once(spark, tmp_path):
+    sink = log_stream.DedupeSink(spark, str(tmp_path))
+    batch = lambda first, last, part: spark.createDataFrame(
+        [("cpg.nodes", None, f"{{{k}}}", part, k, T0 + dt.timedelta(days=part)) for k in range(first, last)],
+        "topic string, msg_key string, value string, log_partition int, log_offset bigint, log_ts timestamp")
+    for number, given in enumerate([batch(0, 60, 1), batch(0, 80, 2), batch(0, 80, 3)]):
+        sink(given, number)
+    sink(batch(0, 80, 2), 1)  # the retry of a batch
+    assert spark.read.parquet(f"{tmp_path}/first").count() == 80
+    assert sorted((r.log_offset, r.log_partition) for r in sink.result().collect()) == [(k, 1 if k < 60 else 2) for k in range(80)]
+    sink(batch(0, 10, 0), 3)  # earlier copies that come late
+    assert sorted((r.log_offset, r.log_partition) for r in sink.result().collect()) == [(k, 0 if k < 10 else 1 if k < 60 else 2) for k in range(80)]

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from codeloom.operators import event_log as L
 from codeloom.operators import event_log_sql as S
 from codeloom.plans import event_jobs as J
 from tests.compare import assert_same
@@ -61,3 +62,12 @@ def test_verify_edge_ids_flags_only_mismatches(spark, sf_dir):
     rows = J.verify_edge_ids(spark, sf_dir).collect()
     assert rows and sum(r.matches for r in rows) > 0.9 * len(rows)
     assert all(r.matches == (r.edge_id == r.expected_id) for r in rows)
+
+
+def test_a_filter_on_fields_parses_each_value_once(spark):
+    log = spark.createDataFrame([("cpg.nodes", "k", '{"repo": "r", "file_path": "f.py", "element_id": "n"}'), ("cpg.nodes", "k", "{"), ("cpg.nodes", "k", None)],
+                                "topic string, msg_key string, value string").selectExpr("*", "0 AS log_partition", "0L AS log_offset", "current_timestamp() AS log_ts")
+    records = L.well_formed_records(log)
+    assert [r.value for r in records.select("value").collect()] == ['{"repo": "r", "file_path": "f.py", "element_id": "n"}']
+    assert L.quarantine_events(log).count() == 2
+    assert records._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1

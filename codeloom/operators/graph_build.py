@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from codeloom.functions import hashing as H
 from codeloom.functions import paths as P
-from codeloom.operators.syntax_walk import FACT_SCHEMA_DDL, HASHED, fact_batches
+from codeloom.operators.syntax_walk import FACT_SCHEMA_DDL, GRAPH_FACTS, HASHED, fact_batches
 from codeloom.session import cut_lineage
 
 #: Source text for one parsing task.
@@ -56,7 +56,7 @@ def read_sources(sources: DataFrame, repos: DataFrame) -> DataFrame:
     )
 
 
-def syntax_facts(read: DataFrame, want: str = "graph") -> DataFrame:
+def syntax_facts(read: DataFrame, want: tuple[str, ...] = GRAPH_FACTS) -> DataFrame:
     """Ordered syntax facts of every file, of the kinds in `want` (see `syntax_walk.file_facts`).
 
     Parsing costs far more than its input's size suggests, so files are dealt out over a fixed
@@ -69,15 +69,20 @@ def syntax_facts(read: DataFrame, want: str = "graph") -> DataFrame:
 
 
 class CodeGraph:
-    """The graph of one set of source files, derived lazily from one stored set of facts."""
+    """The graph of one set of source files, derived lazily from one stored set of facts.
 
-    def __init__(self, read: DataFrame):
-        self.read = read
+    `want` names the kinds of facts that will be used, where these aren't all: no others are made.
+    Those of a single kind are read once and therefore not stored.
+    """
+
+    def __init__(self, read: DataFrame, want: tuple[str, ...] = GRAPH_FACTS):
+        self.read, self.want = read, want
         self.files = read.select("file_id", "repo", "commit_sha", "file_path", "text")
 
     @cached_property
     def facts(self) -> DataFrame:
-        return cut_lineage(syntax_facts(self.read))
+        facts = syntax_facts(self.read, self.want)
+        return facts if len(self.want) == 1 else cut_lineage(facts)
 
     # ------------------------------------------------------------ facts by type
     def _f(self, fact: str) -> DataFrame:
@@ -215,7 +220,7 @@ class CodeGraph:
 
     # ------------------------------------------------------------ per-file results
     def parse_errors(self) -> DataFrame:
-        facts = self.facts if "facts" in self.__dict__ else syntax_facts(self.read, "errors")
+        facts = self.facts if "facts" in self.__dict__ else syntax_facts(self.read, ())
         errs = facts.filter("fact = 'error'").select("file_id", "error_type", "message", F.col("lineno"), F.col("col_offset").alias("offset"))
         return self.files.select("file_id", "repo", "commit_sha", "file_path").join(errs, "file_id")
 
@@ -238,7 +243,7 @@ class CodeGraph:
         """Per parsed file: class definitions, function definitions (async, nested and methods
         included) and import statements."""
         k = F.col("kind")
-        parsed = self._f("node") if "facts" in self.__dict__ else syntax_facts(self.read, "declarations").filter("fact IN ('file', 'declaration')")
+        parsed = self._f("node") if "facts" in self.__dict__ else syntax_facts(self.read, ("declaration",)).filter("fact IN ('file', 'declaration')")
         return parsed.groupBy("file_id").agg(
             F.count_if(k == "ClassDef").alias("class_count"),
             F.count_if(k.isin("FunctionDef", "AsyncFunctionDef")).alias("function_count"),
@@ -248,7 +253,7 @@ class CodeGraph:
     def call_sites(self) -> DataFrame:
         """Every call outside callee expressions and parameter annotations, with its dotted callee
         name and start position."""
-        return syntax_facts(self.read, "calls").filter("fact = 'site'").select("file_id", "lineno", "col_offset", "callee")
+        return syntax_facts(self.read, ("site",)).filter("fact = 'site'").select("file_id", "lineno", "col_offset", "callee")
 
     def file_metadata(self) -> DataFrame:
         """Metadata of each parsed file: text size, lines, content hash, graph and declaration counts."""

@@ -19,8 +19,9 @@ def read_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.read_sources(_sources(spark, tables_dir), read_table(spark, tables_dir, "code_repos"))
 
 
-def code_graph(spark: SparkSession, tables_dir: str) -> B.CodeGraph:
-    return B.CodeGraph(read_sources(spark, tables_dir))
+def code_graph(spark: SparkSession, tables_dir: str, *want: str) -> B.CodeGraph:
+    """The graph of the source table, or as much of it as the kinds of facts in `want` give."""
+    return B.CodeGraph(read_sources(spark, tables_dir), want or B.GRAPH_FACTS)
 
 
 def normalize_source_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,52 +41,52 @@ def near_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def syntax_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return code_graph(spark, tables_dir).facts
+    return B.syntax_facts(read_sources(spark, tables_dir))
 
 
 def graph_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct graph nodes (one row per file and content id) with their fields."""
-    g = code_graph(spark, tables_dir)
+    g = code_graph(spark, tables_dir, "node", "bind", "call")
     nodes = g.node_events().join(g.files.select("file_id", "repo", "commit_sha", "file_path"), "file_id")
     first = nodes.groupBy("file_id", "element_id").agg(F.min_by(F.struct(*[c for c in nodes.columns if c not in ("file_id", "element_id")]), "seq").alias("n"))
     return first.select("file_id", "element_id", "n.repo", "n.commit_sha", "n.file_path", "n.kind", "n.qualname", "n.label", "n.span", "n.properties")
 
 
 def scope_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = code_graph(spark, tables_dir)
+    g = code_graph(spark, tables_dir, "node", "bind", "call")
     return g.node_events().select("file_id", "seq", "element_id", "kind", "label", "qualname")
 
 
 def ast_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return code_graph(spark, tables_dir).ast_edges().drop("props_json")
+    return code_graph(spark, tables_dir, "ast").ast_edges().drop("props_json")
 
 
 def cfg_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return code_graph(spark, tables_dir).cfg_edges().drop("props_json")
+    return code_graph(spark, tables_dir, "stmt").cfg_edges().drop("props_json")
 
 
 def bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return code_graph(spark, tables_dir).bindings()
+    return code_graph(spark, tables_dir, "bind").bindings()
 
 
 def definition_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return code_graph(spark, tables_dir).definition_edges().drop("props_json")
+    return code_graph(spark, tables_dir, "def").definition_edges().drop("props_json")
 
 
 def def_use_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return code_graph(spark, tables_dir).def_use_edges().drop("props_json")
+    return code_graph(spark, tables_dir, "bind", "read").def_use_edges().drop("props_json")
 
 
 def call_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return code_graph(spark, tables_dir).call_edges().drop("props_json")
+    return code_graph(spark, tables_dir, "bind", "call").call_edges().drop("props_json")
 
 
 def external_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return code_graph(spark, tables_dir).external_symbols()
+    return code_graph(spark, tables_dir, "bind", "call").external_symbols()
 
 
 def graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return code_graph(spark, tables_dir).edge_events()
+    return code_graph(spark, tables_dir, "ast", "stmt", "bind", "read", "call", "def").edge_events()
 
 
 def graph_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,6 +68,20 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert sorted(r.edge_id for r in a) == sorted(r.edge_id for r in b)
 
 
+def test_edges_of_one_kind_need_no_stored_facts(spark, sf_dir, monkeypatch):
+    from codeloom.operators import graph_build
+
+    whole = J.code_graph(spark, sf_dir)
+    expected = {name: getattr(whole, name)().select("file_id", "seq", "target_id").collect() for name in ("cfg_edges", "definition_edges", "bindings")}
+
+    def refuse(rows):
+        raise AssertionError("facts that are read once were stored")
+
+    monkeypatch.setattr(graph_build, "cut_lineage", refuse)
+    for name, rows in expected.items():
+        assert rows and sorted(getattr(J, name)(spark, sf_dir).select("file_id", "seq", "target_id").collect()) == sorted(rows)
+
+
 def _python_reading(tables_dir):
     repos = {r["repo_name"]: r["root_path"] for r in pq.read_table(os.path.join(tables_dir, "code_repos.parquet")).to_pylist()}
     out = []

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from codeloom.operators import event_log as L
 from codeloom.sources.versioned_table import VersionedTable
+from codeloom.streaming.sources import read_batches
 
 FIRST_COPIES_DDL = "copy_key binary, topic string, msg_key string, value string, log_partition int, log_offset bigint, log_ts timestamp, batch_id bigint"
 PLACE = ["log_ts", "topic", "log_partition", "log_offset"]
@@ -45,10 +46,7 @@ class DedupeSink:
         self.spark, self.path = spark, f"{root.rstrip('/')}/first"
 
     def _stored(self) -> DataFrame:
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        if not folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-            return self.spark.createDataFrame([], FIRST_COPIES_DDL)
-        return self.spark.read.schema(FIRST_COPIES_DDL).parquet(self.path)
+        return read_batches(self.spark, self.path, FIRST_COPIES_DDL)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         place = F.struct(*PLACE)

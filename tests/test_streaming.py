@@ -203,3 +203,19 @@ def test_dedupe_writes_each_record_once(spark, tmp_path):
     assert sorted((r.log_offset, r.log_partition) for r in sink.result().collect()) == [(k, 1 if k < 60 else 2) for k in range(80)]
     sink(batch(0, 10, 0), 3)  # earlier copies that come late
     assert sorted((r.log_offset, r.log_partition) for r in sink.result().collect()) == [(k, 0 if k < 10 else 1 if k < 60 else 2) for k in range(80)]
+
+
+def test_a_batch_adds_to_the_graph_without_writing_it_again(spark, tmp_path):
+    def batch(*numbers):  # nodes n<k>, each with an edge from the node before it to the one after it
+        env = '"repo":"r","file_path":"f.py","commit_sha":"c","event_time":"2026-01-01T00:00:00Z"'
+        rows = [("cpg.nodes", None, f'{{{env},"element_id":"n{k}","kind":"Name","label":"b"}}', 0, k, T0) for k in numbers]
+        rows += [("cpg.edges", None, f'{{{env},"edge_id":"e{k}","source_id":"n{k - 1}","target_id":"n{k + 1}","edge_type":"DFG"}}', 1, k, T0) for k in numbers]
+        return spark.createDataFrame(rows, "topic string, msg_key string, value string, log_partition int, log_offset bigint, log_ts timestamp")
+
+    sink = graph_stream.GraphStoreSink(spark, str(tmp_path))
+    for number, given in enumerate([batch(*range(0, 20)), batch(*range(21, 40)), batch(20), batch(20)]):
+        sink(given, number)
+    sink(batch(*range(50, 60)), 1)  # a batch that is applied already
+    assert spark.read.parquet(f"{tmp_path}/nodes").count() == 41
+    assert sorted(r.id for r in sink.graph().filter("entity = 'edge'").collect()) == sorted(f"e{k}" for k in range(1, 39))
+    assert sorted((r.edge_id, r.missing) for r in sink.still_pending().collect()) == [("e0", "source"), ("e39", "target")]

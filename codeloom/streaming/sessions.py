@@ -1,8 +1,9 @@
 """Sessions of publishing: stretches of activity in a repository without a long pause.
 
-A late record can lengthen a session or join two. The stream therefore keeps the first and last
-event of each day, repository and file, in which a late record changes one row, and sessions are
-read off these days: events of one day are always less than a day apart.
+A late record can lengthen a session or join two. The first and last event of each day, repository
+and file are therefore stored, in which a late record changes one row, and sessions are read off
+these days: events of one day are always less than a day apart. The stream itself keeps no state, so
+that records count however late they are.
 """
 
 from __future__ import annotations
@@ -17,12 +18,16 @@ from codeloom.sources.versioned_table import VersionedTable
 PAUSE = "24 hours"
 
 
-def daily_activity(log_stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Streaming: first and last event and number of records for each repository, day and file.
-    Records up to `lateness` late count. Run it in update mode."""
+def daily_activity(log_stream: DataFrame) -> DataFrame:
+    """The repository, file, day and time of each event, as a span of one record that `ActivitySink`
+    adds to those of its day."""
     events = L.well_formed_records(log_stream).select("event_ts", L.E.json_str("$.repo").alias("repo"), L.E.json_str("$.file_path").alias("file_path"))
-    return events.filter("event_ts IS NOT NULL").withWatermark("event_ts", lateness).groupBy("repo", "file_path", F.window("event_ts", "1 day").alias("w")).agg(
-        F.min("event_ts").alias("first"), F.max("event_ts").alias("last"), F.count(F.lit(1)).alias("records"))
+    return events.filter("event_ts IS NOT NULL").select(
+        "repo", "file_path", F.window("event_ts", "1 day")["start"].alias("day"), F.col("event_ts").alias("first"), F.col("event_ts").alias("last"), F.lit(1).cast("bigint").alias("records"))
+
+
+def _by_day(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("repo", "file_path", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("records").alias("records"))
 
 
 def sessions(activity: DataFrame, pause: str = PAUSE) -> DataFrame:
@@ -38,7 +43,7 @@ def sessions(activity: DataFrame, pause: str = PAUSE) -> DataFrame:
 
 
 class ActivitySink:
-    """foreachBatch target for `daily_activity`: replaces the days that changed."""
+    """foreachBatch target for `daily_activity`: adds a batch's events to the days stored."""
 
     DDL = "repo string, file_path string, day timestamp, first timestamp, last timestamp, records bigint"
 
@@ -46,7 +51,7 @@ class ActivitySink:
         self.table = VersionedTable(spark, f"{root.rstrip('/')}/activity", self.DDL, ["repo", "file_path", "day"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace(batch.select("repo", "file_path", F.col("w.start").alias("day"), "first", "last", "records"), batch_id)
+        self.table.update(_by_day(batch), lambda stored, new: _by_day(stored.unionByName(new)), batch_id)
 
     def result(self) -> DataFrame:
         return sessions(self.table.read())

@@ -219,3 +219,13 @@ def test_a_batch_adds_to_the_graph_without_writing_it_again(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/nodes").count() == 41
     assert sorted(r.id for r in sink.graph().filter("entity = 'edge'").collect()) == sorted(f"e{k}" for k in range(1, 39))
     assert sorted((r.edge_id, r.missing) for r in sink.still_pending().collect()) == [("e0", "source"), ("e39", "target")]
+
+
+def test_records_count_in_sessions_however_late(spark, tmp_path):
+    log_dir = str(tmp_path / "log")
+    os.makedirs(log_dir)
+    sink = sessions.ActivitySink(spark, str(tmp_path))
+    for k, day in enumerate((90, 91, 0, 0)):
+        _segment(log_dir, f"seg-{k}.parquet", [_event("cpg.nodes", "a.py", day, k)])
+        _run(sessions.daily_activity(read_log_segments(spark, log_dir, 1)), sink, str(tmp_path), "update")
+    assert sorted(((r.session_start - T0).days, r.records) for r in sink.result().collect()) == [(0, 2), (90, 1), (91, 1)]
